@@ -46,7 +46,10 @@ def _equal(a, b, tol: float) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19]
+        sa, sb = str(a)[:19], str(b)[:19]
+        if len(sa) == 10 or len(sb) == 10:
+            return sa[:10] == sb[:10] and sa[10:] in ("", " 00:00:00") and sb[10:] in ("", " 00:00:00")
+        return sa == sb
     return str(a) == str(b)
 
 
