@@ -95,7 +95,7 @@ def user_region_groups(spark: SparkSession, folder: str, out_dir: str | None = N
     groups = geo.user_region_groups(log, geo.user_home_geo(log), read_region_rules(spark, folder))
     out = out_dir or new_output_dir(spark, "user_region_groups")
     groups.write.mode("overwrite").partitionBy("region").parquet(out)
-    return spark.read.parquet(out).select("user_id", "region")
+    return spark.read.schema(groups.schema).parquet(out).select("user_id", "region")
 
 
 def region_relative_activity(spark: SparkSession, folder: str, hours: int = 0, min_users: int = 100) -> DataFrame:
