@@ -169,7 +169,11 @@ def ratio_training_sets(
         os.path.join(out, "sets", "ratio=0")
     )
     sets = spark.read.parquet(os.path.join(out, "sets"))
-    return training.set_sizes(sets, "ratio").select(F.col("ratio").cast("int").alias("ratio"), "positives", "negatives")
+    sizes = training.set_sizes(sets, "ratio").select(F.col("ratio").cast("int").alias("ratio"), "positives", "negatives")
+    every = spark.createDataFrame([(int(r),) for r in (*ratios, 0)], "ratio int")
+    return every.join(sizes, "ratio", "left").select(
+        "ratio", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("positives", "negatives")]
+    )
 
 
 def region_training_sets(spark: SparkSession, folder: str, seed: int = 7, out_dir: str | None = None, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
@@ -181,6 +185,8 @@ def region_training_sets(spark: SparkSession, folder: str, seed: int = 7, out_di
     sampled = training.negative_sample(labelled, 1, seed, groups=["region"])
     sampled.write.mode("overwrite").partitionBy("region").parquet(out)
     stored = spark.read.schema(sampled.schema).parquet(out)
-    return training.set_sizes(stored, "region").select(
-        F.col("region").cast("string").alias("region"), "positives", "negatives"
+    sizes = training.set_sizes(stored, "region")
+    return labelled.select("region").distinct().join(sizes, "region", "left").select(
+        F.col("region").cast("string").alias("region"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("positives", "negatives")],
     )
