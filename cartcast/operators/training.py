@@ -265,9 +265,11 @@ def select_k_best(table: DataFrame, keys: Sequence[str], k: int = 4, label: str
     """
     cols = [c for c in feature_columns(table, keys) if c != label]
     y = F.col(label).cast("double")
-    stats = table.agg(
-        F.count(F.lit(1)).alias("n"), *[F.corr(F.col(c).cast("double"), y).alias(f"r{i}") for i, c in enumerate(cols)]
-    )
+    def pearson(x: F.Column) -> F.Column:
+        # A constant column has no correlation: try_divide turns 0 / 0 into null.
+        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+    stats = table.agg(F.count(F.lit(1)).alias("n"), *[pearson(F.col(c).cast("double")).alias(f"r{i}") for i, c in enumerate(cols)])
     stacked = stats.select(
         "n",
         F.explode(

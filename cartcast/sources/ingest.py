@@ -77,32 +77,31 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
         F.size("_f").alias("_n"),
         *[_unquote(F.get(F.col("_f"), i)).alias(f"_{name}") for i, name in enumerate(FIELDS)],
     )
-    user_id = _positive_long(F.col("_user_id"))
-    item_id = _positive_long(F.col("_item_id"))
-    category = _positive_long(F.col("_item_category"))
-    behavior = F.when(F.col("_behavior_type").isin("1", "2", "3", "4"), F.col("_behavior_type").cast("int"))
-    ts = F.when(
-        F.col("_time").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}$"),
-        F.try_to_timestamp(F.col("_time"), F.lit("yyyy-MM-dd HH")),
-    )
-    reason = (
-        F.when(F.col("_n") != 6, F.lit("field_count"))
-        .when(user_id.isNull(), F.lit("user_id"))
-        .when(item_id.isNull(), F.lit("item_id"))
-        .when(behavior.isNull(), F.lit("behavior_type"))
-        .when(category.isNull(), F.lit("item_category"))
-        .when(ts.isNull(), F.lit("time"))
-    )
-    return parsed.select(
+    typed = parsed.select(
         "line_id",
         "file_name",
         "line_no",
-        user_id.alias("user_id"),
-        item_id.alias("item_id"),
-        behavior.alias("behavior_type"),
+        "_n",
+        _positive_long(F.col("_user_id")).alias("user_id"),
+        _positive_long(F.col("_item_id")).alias("item_id"),
+        F.when(F.col("_behavior_type").isin("1", "2", "3", "4"), F.col("_behavior_type").cast("int")).alias("behavior_type"),
         F.when(F.col("_user_geohash") != "", F.col("_user_geohash")).alias("user_geohash"),
-        category.alias("item_category"),
-        ts.alias("ts"),
+        _positive_long(F.col("_item_category")).alias("item_category"),
+        F.when(
+            F.col("_time").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}$"),
+            F.try_to_timestamp(F.col("_time"), F.lit("yyyy-MM-dd HH")),
+        ).alias("ts"),
+    )
+    reason = (
+        F.when(F.col("_n") != 6, F.lit("field_count"))
+        .when(F.col("user_id").isNull(), F.lit("user_id"))
+        .when(F.col("item_id").isNull(), F.lit("item_id"))
+        .when(F.col("behavior_type").isNull(), F.lit("behavior_type"))
+        .when(F.col("item_category").isNull(), F.lit("item_category"))
+        .when(F.col("ts").isNull(), F.lit("time"))
+    )
+    return typed.select(
+        "line_id", "file_name", "line_no", "user_id", "item_id", "behavior_type", "user_geohash", "item_category", "ts",
         reason.alias("reason"),
     )
 
