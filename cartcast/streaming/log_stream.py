@@ -189,4 +189,4 @@ def run_daily_user_activity(events: DataFrame, out_dir: str) -> DataFrame:
         .trigger(availableNow=True)
         .start()
     )
-    return spark.read.schema(DAILY_ACTIVITY_SCHEMA).parquet(path)
+    return spark.read.schema(DAILY_ACTIVITY_SCHEMA).parquet(path).select(*DAILY_ACTIVITY_SCHEMA.fieldNames())
