@@ -157,3 +157,17 @@ def pair_feature_merge(counts: DataFrame, slices: DataFrame, span: DataFrame, wi
         .join(span.select(*PAIR, "last_age"), list(PAIR))
         .join(window.select(*PAIR, "n_click_10d", "buy_day_share_10d"), list(PAIR))
     )
+
+
+def pair_hourly_cumulative(aged: DataFrame, hours: int = 24) -> DataFrame:
+    """Events per behaviour within the last h hours (``a < h``) for h = 1..``hours``.
+
+    Ages start at 1, so the h = 1 columns are always 0; they are kept so every hour of
+    the day has its column. One aggregate of 4 x ``hours`` conditional counts.
+    """
+    aggs = [
+        count_when((F.col("behavior_type") == code) & (F.col("age_h") < h)).alias(f"n_{name}_lt{h}h")
+        for code, name in BEHAVIORS.items()
+        for h in range(1, hours + 1)
+    ]
+    return aged.groupBy(*PAIR).agg(*aggs)

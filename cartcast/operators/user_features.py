@@ -143,3 +143,36 @@ def user_category_activity(aged: DataFrame, days: tuple[int, ...] = (1, 3)) -> D
         for code, name in BEHAVIORS.items():
             out.append(count_when(F.col(f"min_a{code}") < 24 * d).alias(f"items_{name}_{d}d"))
     return rolled.groupBy("user_id", "item_category").agg(*out)
+
+
+BREADTH_DAYS = (10, 7, 5, 3, 2, 1)
+
+
+def user_breadth(aged: DataFrame, days: tuple[int, ...] = BREADTH_DAYS) -> DataFrame:
+    """Distinct items and categories per behaviour over ``a <= 24d``, and their buy rates.
+
+    Per window: items and categories with each behaviour, the share of clicked
+    categories that were bought (categories bought / categories clicked) and likewise
+    for items; 0 when nothing was clicked. Both grains come from least-age rollups, so
+    no distinct count runs over raw events.
+    """
+    items = _user_item_rollup(aged)
+    cats = aged.groupBy("user_id", "item_category").agg(*[_min_age_of(code).alias(f"min_a{code}") for code in BEHAVIORS])
+
+    def windowed(rolled: DataFrame, grain: str) -> DataFrame:
+        return rolled.groupBy("user_id").agg(
+            *[
+                count_when(F.col(f"min_a{code}") <= 24 * d).alias(f"{grain}_{name}_le{d}d")
+                for d in days
+                for code, name in BEHAVIORS.items()
+            ]
+        )
+
+    joined = windowed(items, "items").join(windowed(cats, "categories"), "user_id")
+    cols = [F.col("user_id")]
+    for d in days:
+        cols += [F.col(f"items_{name}_le{d}d") for name in BEHAVIORS.values()]
+        cols += [F.col(f"categories_{name}_le{d}d") for name in BEHAVIORS.values()]
+        cols.append(safe_div(F.col(f"categories_buy_le{d}d"), F.col(f"categories_click_le{d}d")).alias(f"category_buy_rate_le{d}d"))
+        cols.append(safe_div(F.col(f"items_buy_le{d}d"), F.col(f"items_click_le{d}d")).alias(f"item_buy_rate_le{d}d"))
+    return joined.select(*cols)

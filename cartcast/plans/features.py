@@ -173,3 +173,11 @@ def score_summary(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF
         "user_id", "item_id", evaluate.placeholder_score(counts).alias("score")
     )
     return evaluate.score_summary(scored, truth_set(spark, folder, cutoff))
+
+
+def user_breadth(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return user_features.user_breadth(_aged(spark, folder, cutoff))
+
+
+def pair_hourly_cumulative(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return pair_features.pair_hourly_cumulative(_catalog_aged(spark, folder, cutoff))
