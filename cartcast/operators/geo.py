@@ -303,23 +303,18 @@ def engagements(log: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def infer_user_geo(
+def _infer_parts(
     engaged: DataFrame,
     catalog: DataFrame,
     observed: DataFrame,
     inferred: DataFrame | None = None,
-    threshold: int = 1,
     hot_degree: int = DEFAULT_HOT_DEGREE,
-) -> DataFrame:
-    """One round of two-character home inference for never-located users.
+) -> tuple[DataFrame, DataFrame]:
+    """The threshold-free parts of one inference round.
 
-    ``engaged`` is the output of :func:`engagements`. Tier 1: distinct users with a
-    collect, cart or buy on the target's catalog items vote their home (a located such
-    row, or any such row of an already inferred user); the top home answers when its
-    votes exceed ``threshold``, otherwise the target gets no answer. Tier 2, when there
-    is no voter: the commonest geo_2 of those items' located catalog rows. Tier 3, when
-    neither exists: every homed user with such a row votes, without threshold.
-    ``observed`` holds (user_id, geo_2) of located users, ``inferred`` earlier answers.
+    Returns the tier-1 top vote of every target that has voters (user_id, home, w),
+    and the tier-2 and tier-3 answers of targets without tier-1 voters. Only the
+    first depends on the threshold, by a filter on ``w``.
     """
     spark = engaged.sparkSession
     checkpoint_dir(spark)
@@ -344,9 +339,6 @@ def infer_user_geo(
         .select(F.col("user_id").alias("voter_id"), "item_id")
     )
     t1 = top_key(neighbour_sum(target_items, tier1_edges, weights, ["home"], hot_degree), "home").checkpoint()
-    answered1 = t1.filter(F.col("w") > threshold).select(
-        "user_id", F.col("home").alias("geo_2"), F.lit(1).alias("tier"), F.col("w").alias("votes")
-    )
 
     rest = target_items.join(t1.select("user_id"), "user_id", "left_anti")
     catalog_geo = (
@@ -361,14 +353,41 @@ def infer_user_geo(
     tier3_edges = voting.select(F.col("user_id").alias("voter_id"), "item_id")
     t3 = top_key(neighbour_sum(rest3, tier3_edges, weights, ["home"], hot_degree), "home")
     answered3 = t3.select("user_id", F.col("home").alias("geo_2"), F.lit(3).alias("tier"), F.col("w").alias("votes"))
+    return t1, answered2.unionByName(answered3)
 
-    return (
-        answered1.unionByName(answered2)
-        .unionByName(answered3)
-        .select("user_id", "geo_2", F.col("tier").cast("int").alias("tier"), F.col("votes").cast("long").alias("votes"))
+
+def _tier1_answers(t1: DataFrame, threshold: int) -> DataFrame:
+    return t1.filter(F.col("w") > threshold).select(
+        "user_id", F.col("home").alias("geo_2"), F.lit(1).alias("tier"), F.col("w").alias("votes")
     )
 
 
+def _typed(answers: DataFrame) -> DataFrame:
+    return answers.select("user_id", "geo_2", F.col("tier").cast("int").alias("tier"), F.col("votes").cast("long").alias("votes"))
+
+
+def infer_user_geo(
+    engaged: DataFrame,
+    catalog: DataFrame,
+    observed: DataFrame,
+    inferred: DataFrame | None = None,
+    threshold: int = 1,
+    hot_degree: int = DEFAULT_HOT_DEGREE,
+) -> DataFrame:
+    """One round of two-character home inference for never-located users.
+
+    ``engaged`` is the output of :func:`engagements`. Tier 1: distinct users with a
+    collect, cart or buy on the target's catalog items vote their home (a located such
+    row, or any such row of an already inferred user); the top home answers when its
+    votes exceed ``threshold``, otherwise the target gets no answer. Tier 2, when there
+    is no voter: the commonest geo_2 of those items' located catalog rows. Tier 3, when
+    neither exists: every homed user with such a row votes, without threshold.
+    ``observed`` holds (user_id, geo_2) of located users, ``inferred`` earlier answers.
+    """
+    t1, rest = _infer_parts(engaged, catalog, observed, inferred, hot_degree)
+    return _typed(_tier1_answers(t1, threshold).unionByName(rest))
+
+
 def remaining_targets(engaged: DataFrame, inferred: DataFrame) -> DataFrame:
     """Log users that are never located and have no inferred home yet."""
     located_users = engaged.filter(F.col("located")).select("user_id").distinct()
@@ -397,28 +416,40 @@ def propagate_user_geo(
     no never-located user is left. Each round's answers are written to
     ``state_dir/round=NN`` when a folder is given (a rerun resumes after the last
     finished round), otherwise checkpointed, so lineage never grows with the rounds.
-    The only values brought to the driver are the counts of remaining users.
+
+    A round that answers nobody leaves the inferred set unchanged, so the next round
+    sees the same voters and the same tier-1 vote table; only its threshold is lower.
+    That table is therefore kept and re-filtered until a round adds answers. The only
+    values brought to the driver are counts.
     """
     spark = engaged.sparkSession
     schema = "user_id long, geo_2 string, round int, tier int, votes long"
     answers = spark.createDataFrame([], schema)
-    if state_dir is None:
-        checkpoint_dir(spark)
+    checkpoint_dir(spark)
+    votes: DataFrame | None = None
     for r in range(1, rounds + 1):
         path = f"{state_dir}/round={r:02d}" if state_dir else None
         if path and path_exists(spark, f"{path}/_SUCCESS"):
             answers = answers.unionByName(spark.read.schema(schema).parquet(path))
+            votes = None
             continue
         if remaining_targets(engaged, answers).limit(1).count() == 0:
             break
-        found = infer_user_geo(engaged, catalog, observed, answers, rounds + 1 - r, hot_degree).select(
-            "user_id", "geo_2", F.lit(r).cast("int").alias("round"), "tier", "votes"
-        )
+        threshold = rounds + 1 - r
+        if votes is None:
+            t1, rest = _infer_parts(engaged, catalog, observed, answers, hot_degree)
+            votes = t1
+            found = _typed(_tier1_answers(t1, threshold).unionByName(rest))
+        else:
+            found = _typed(_tier1_answers(votes, threshold).join(answers.select("user_id"), "user_id", "left_anti"))
+        found = found.select("user_id", "geo_2", F.lit(r).cast("int").alias("round"), "tier", "votes")
         if path:
             found.write.mode("overwrite").parquet(path)
             found = spark.read.schema(schema).parquet(path)
         else:
             found = found.checkpoint()
+        if found.limit(1).count() > 0:
+            votes = None
         answers = answers.unionByName(found)
     return answers
 
