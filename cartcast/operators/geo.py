@@ -426,11 +426,14 @@ def propagate_user_geo(
     schema = "user_id long, geo_2 string, round int, tier int, votes long"
     answers = spark.createDataFrame([], schema)
     checkpoint_dir(spark)
+    # Every round reads these; as checkpoints they are plain scans in each round's plan.
+    engaged = engaged.checkpoint()
+    observed = observed.select("user_id", "geo_2").checkpoint()
     votes: DataFrame | None = None
     for r in range(1, rounds + 1):
         path = f"{state_dir}/round={r:02d}" if state_dir else None
         if path and path_exists(spark, f"{path}/_SUCCESS"):
-            answers = answers.unionByName(spark.read.schema(schema).parquet(path))
+            answers = answers.unionByName(spark.read.schema(schema).parquet(path)).checkpoint()
             votes = None
             continue
         if remaining_targets(engaged, answers).limit(1).count() == 0:
@@ -450,7 +453,7 @@ def propagate_user_geo(
             found = found.checkpoint()
         if found.limit(1).count() > 0:
             votes = None
-        answers = answers.unionByName(found)
+        answers = answers.unionByName(found).checkpoint()
     return answers
 
 

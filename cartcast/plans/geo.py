@@ -75,8 +75,7 @@ def infer_user_geo(spark: SparkSession, folder: str, threshold: int = 1) -> Data
 
 def propagate_user_geo(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     log = _log(spark, folder)
-    engaged = geo.engagements(log).checkpoint() if state_dir is None else geo.engagements(log)
-    return geo.propagate_user_geo(engaged, read_catalog(spark, folder), geo.user_home_geo(log), state_dir=state_dir)
+    return geo.propagate_user_geo(geo.engagements(log), read_catalog(spark, folder), geo.user_home_geo(log), state_dir=state_dir)
 
 
 def union_user_geo(spark: SparkSession, folder: str) -> DataFrame:
