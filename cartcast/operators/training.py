@@ -225,11 +225,6 @@ def drop_null_columns(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stacked.select("x.feature", F.col("x.position").cast("int").alias("position"), (F.col("x.n_bad") == 0).alias("kept"))
 
 
-def kept_columns(decisions: DataFrame) -> list[str]:
-    """Names of the kept features of a :func:`drop_null_columns` table, in order (one per column)."""
-    return [r["feature"] for r in decisions.filter("kept").orderBy("position").collect()]
-
-
 def dominant_value_filter(table: DataFrame, keys: Sequence[str], limit: float = 0.95) -> DataFrame:
     """Per feature: the commonest value's share of non-null rows, kept when below ``limit``.
 

@@ -75,7 +75,6 @@ HOURLY_DETAIL_SCHEMA = T.StructType(
         T.StructField("event_date", T.DateType()),
     ]
 )
-LATE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("late_hours", T.DoubleType())])
 
 
 def _with_lateness(events: DataFrame) -> DataFrame:
