@@ -190,3 +190,15 @@ def region_training_sets(spark: SparkSession, folder: str, seed: int = 7, out_di
         F.col("region").cast("string").alias("region"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("positives", "negatives")],
     )
+
+
+def feature_matrix(spark: SparkSession, folder: str, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
+    """The training matrix in model form: pair keys, one ``features`` vector and the label.
+
+    The vector holds the scaled columns of :func:`assemble_features` in their order.
+    """
+    from cartcast.operators.models import with_features
+
+    matrix = training_matrix(spark, folder, cutoff)
+    cols = [c for c in matrix.columns if "__" in c]
+    return with_features(matrix, cols).select(*PAIR, "features", F.col("label").cast("double").alias("label"))

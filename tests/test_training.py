@@ -106,3 +106,16 @@ def test_assembled_matrix_keeps_every_labelled_pair(spark, sf001):
     features = [c for c in matrix.columns if "__" in c]
     nulls = matrix.agg(*[F.count(F.when(F.col(c).isNull() | F.isnan(c), 1)).alias(c) for c in features]).first()
     assert all(nulls[c] == 0 for c in features)
+
+
+def test_feature_matrix_vector_unpacks_to_the_columns(spark, sf0001):
+    from pyspark.ml.functions import vector_to_array
+
+    matrix = D.assemble_features(spark, sf0001)
+    cols = [c for c in matrix.columns if "__" in c]
+    packed = D.feature_matrix(spark, sf0001)
+    assert packed.columns == ["user_id", "item_id", "features", "label"]
+    unpacked = packed.select(*PAIR, "label", *[vector_to_array("features")[i].alias(c) for i, c in enumerate(cols)])
+    expected = matrix.select(*PAIR, F.col("label").cast("double").alias("label"), *cols)
+    assert unpacked.count() == expected.count()
+    assert unpacked.exceptAll(expected).count() == 0
