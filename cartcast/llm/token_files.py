@@ -21,7 +21,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,16 +33,19 @@ TOGETHER = 512
 STATE_LOW = np.uint64(1 << 31)
 LOW_WORD = np.uint64(0xFFFFFFFF)
 HEADER = np.dtype([("n_ids", "<u4"), ("n_words", "<u4"), ("crc32", "<u4"), ("states", "<u8", LANES)])
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
+SHORT_WORD = 9
 
-# Words with the white space before them. White space after other white space is never
-# parted, so the tokenizer's own split has a boundary at each start.
-SPACED_WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-MIXED_SPACE = re.compile(r"[^\S \n][ \n]")
+WHITE_SPACE = " \n\t\r"
+SPACE_RUN = re.compile(r"\s ")
 
 
 class Encoder:
-    """Encodes whole texts, running the tokenizer once for each distinct word."""
+    """Encodes whole texts, running the tokenizer once for each distinct word.
+
+    Texts are parted before single spaces that follow something else than white space.
+    The tokenizer's own split has a boundary there, so the parts' ids are the text's.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -57,28 +59,33 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Words that start with white space and end without can be encoded in one go."""
-        joint = [w for w in words if w[0] in " \n" and w[-1] not in " \n"]
-        alone = [w for w in words if not (w[0] in " \n" and w[-1] not in " \n")]
-        self.known.update(zip(alone, (i.tobytes() for i in self._ids(alone))))
-        if joint:
-            ids = self._ids(["".join(joint)])[0]
-            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(w.encode()) for w in joint])) + 1
+        """Keep the ids of each word with a space before it; all are encoded as one text."""
+        if words:
+            ids = self._ids([" " + " ".join(words)])[0]
+            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(w.encode()) + 1 for w in words])) + 1
             flat, start = ids.tobytes(), 0
-            for word, end in zip(joint, (4 * ends).tolist()):
+            for word, end in zip(words, (4 * ends).tolist()):
                 self.known[word] = flat[start:end]
                 start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = [None if MIXED_SPACE.search(t) else SPACED_WORD.findall(t) for t in texts]
-        self._learn(list({w for ws in words if ws for w in ws if w not in self.known}))
-        return [self._ids([t])[0].tobytes() if ws is None else b"".join([self.known[w] for w in ws]) for t, ws in zip(texts, words)]
+            self.known = {w: ids for w, ids in self.known.items() if len(w) <= SHORT_WORD}
+        bodies = [t.rstrip(WHITE_SPACE) for t in texts]
+        whole = [SPACE_RUN.search(b) is not None or b[-1:].isspace() for b in bodies]
+        words = [[t] if w else b.split(" ") for t, b, w in zip(texts, bodies, whole)]
+        seen: set[str] = set()
+        for ws in words:
+            seen.update(ws[1:])
+        self._learn([w for w in seen if w not in self.known])
+        first = self._ids([ws[0] for ws in words])
+        tails = self._ids(["" if w else t[len(b) :] for t, b, w in zip(texts, bodies, whole)])
+        known = self.known
+        return [b"".join([a.tobytes(), *[known[w] for w in ws[1:]], z.tobytes()]) for a, ws, z in zip(first, words, tails)]
 
 
 @lru_cache(maxsize=2)
@@ -244,25 +251,31 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     rows = [(int(i), int(f)) for i, f in zip(table.ids, table.frequency)]
     spark.createDataFrame(rows, "id long, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
     shared = spark.sparkContext.broadcast(table)
+    # Files hold ranges of ids, bounded by quantiles that are read from the ids alone.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = plain.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0]
+    bounds = np.array((quantiles or [])[: parts - 1], dtype=np.int64)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "ids"):
                 ids = [np.frombuffer(x, "<u4") for x in part.column("ids").to_pylist()]
                 codes = encode_documents(ids, shared.value)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array(codes, pa.binary())], names=["doc_id", "n_tokens", "code"])
+                doc_ids = part.column("doc_id")
+                owner = np.searchsorted(bounds, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy(), "left")
+                yield pa.RecordBatch.from_arrays([doc_ids, pa.array([len(x) for x in ids], pa.int64()), pa.array(codes, pa.binary()), pa.array(owner, pa.int32())], names=["doc_id", "n_tokens", "code", "part"])
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
+        before = 0
         for batch in batches:
             ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
             starts = ends - batch.column("n_tokens").to_numpy()
             before = int(ends[-1]) if len(ends) else before
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([part] * len(batch), pa.int32()), pa.array(starts, pa.int64())], names=[*batch.schema.names, "part", "start_in_part"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(starts, pa.int64())], names=[*batch.schema.names, "start_in_part"])
 
-    coded = plain.mapInArrow(encode, "doc_id long, n_tokens long, code binary")
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "code")
-    ordered.mapInArrow(place, "doc_id long, n_tokens long, code binary, part int, start_in_part long").write.option("compression", "none").parquet(f"{path}/documents")
+    schema = "doc_id long, n_tokens long, code binary, part int"
+    ordered = plain.mapInArrow(encode, schema).repartitionById(parts, "part").sortWithinPartitions("doc_id", "n_tokens", "code")
+    ordered.mapInArrow(place, f"{schema}, start_in_part long").write.option("compression", "none").parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
