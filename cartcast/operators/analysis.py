@@ -135,9 +135,11 @@ def decay_fit(points: DataFrame, x_col: str = "x", y_col: str = "y", grid: int =
     With ``c = ln alpha`` the law is ``y = B * x ** c`` where ``B = beta * alpha``; for a
     fixed c the best B is ``sum(y x^c) / sum(x^2c)`` and the error is
     ``sum(y^2) - sum(y x^c)^2 / sum(x^2c)``. The search over c evaluates a grid of c
-    values per round as one aggregate (two sums per grid value) and narrows the grid
-    around the best value; only those sums reach the driver. The points are
-    checkpointed once so that every round reads them instead of their lineage.
+    values per round as one aggregate (two sums per grid value). It starts with c from
+    -span to span, widens the grid while the best value lies at its edge, then narrows
+    it; only those sums reach the driver. If the error keeps falling towards infinite c,
+    the widest grid that still lowers it decides. The points are checkpointed once so
+    that every round reads them instead of their lineage.
     """
     checkpoint_dir(points.sparkSession)
     pts = (
@@ -147,38 +149,47 @@ def decay_fit(points: DataFrame, x_col: str = "x", y_col: str = "y", grid: int =
     )
     lnx = F.log(F.col("x"))
     y = F.col("y")
+    ends = pts.agg(F.min(lnx).alias("low"), F.max(lnx).alias("high")).first()
+
+    def reference(c: float) -> float:
+        """The ln x at which x^c is largest; powers are taken relative to it."""
+        return (ends["high"] if c > 0 else ends["low"]) or 0.0
+
+    def power(c: float) -> F.Column:
+        return F.exp((lnx - F.lit(reference(c))) * F.lit(c))
+
     lo, hi = -span, span
-    best_c = 0.0
-    for _ in range(rounds):
+    best_c, best_err, narrowed = 0.0, math.inf, 0
+    while narrowed < rounds:
         step = (hi - lo) / (grid - 1)
         cs = [lo + i * step for i in range(grid)]
         aggs = [F.sum(y * y).alias("syy")]
         for i, c in enumerate(cs):
-            aggs.append(F.sum(y * F.exp(lnx * F.lit(c))).alias(f"sxy{i}"))
-            aggs.append(F.sum(F.exp(lnx * F.lit(2 * c))).alias(f"sxx{i}"))
+            aggs.append(F.sum(y * power(c)).alias(f"sxy{i}"))
+            aggs.append(F.sum(power(c) * power(c)).alias(f"sxx{i}"))
         row = pts.agg(*aggs).first()
         if row is None or row["syy"] is None:
             break
-        best_err = math.inf
-        for i, c in enumerate(cs):
-            sxy, sxx = row[f"sxy{i}"], row[f"sxx{i}"]
-            if not sxx:
-                continue
-            err = row["syy"] - sxy * sxy / sxx
-            if err < best_err - 1e-300:
-                best_err, best_c = err, c
+        errors = [row["syy"] - row[f"sxy{i}"] ** 2 / row[f"sxx{i}"] for i in range(grid)]
+        best = min(range(grid), key=errors.__getitem__)
+        improved, best_err, best_c = errors[best] < best_err, errors[best], cs[best]
+        if best in (0, grid - 1) and not narrowed and improved:
+            lo, hi = 2 * lo, 2 * hi
+            continue
         lo, hi = best_c - step, best_c + step
+        narrowed += 1
     c = F.lit(best_c)
     sums = pts.agg(
-        F.sum(y * F.exp(lnx * c)).alias("sxy"),
-        F.sum(F.exp(lnx * c * 2)).alias("sxx"),
+        F.sum(y * power(best_c)).alias("sxy"),
+        F.sum(power(best_c) * power(best_c)).alias("sxx"),
         F.sum(y * y).alias("syy"),
         F.count(F.lit(1)).alias("n_points"),
     )
     b = F.col("sxy") / F.col("sxx")
+    scale = F.exp(-c * F.lit(reference(best_c)))
     return sums.select(
         F.exp(c).alias("alpha"),
-        (b / F.exp(c)).alias("beta"),
+        (b * scale / F.exp(c)).alias("beta"),
         F.greatest(F.col("syy") - F.col("sxy") * b, F.lit(0.0)).alias("sse"),
         F.col("n_points").cast("long").alias("n_points"),
     )

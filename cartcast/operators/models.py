@@ -82,11 +82,9 @@ def lasso_model(train: DataFrame, alpha: float = 0.1):
 
     The objective is the plain sum of squared errors plus ``alpha * |w|_1`` (the same
     convention as :func:`ridge_scorer`). MLlib minimises the mean squared error over
-    two, on the label divided by its standard deviation, plus ``regParam * |w|_1``, so
-    ``regParam = alpha / (2 * n * std(y))`` states the same problem.
+    two plus ``regParam * |w|_1``, so ``regParam = alpha / (2 * n)`` states the same problem.
     """
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(F.col("label").cast("double")).alias("s")).first()
-    reg = alpha / (2.0 * max(int(stats["n"]), 1) * (stats["s"] or 1.0))
+    reg = alpha / (2.0 * max(_row_count(train), 1))
     return LinearRegression(regParam=reg, elasticNetParam=1.0, standardization=False, maxIter=1000).fit(_label(train))
 
 

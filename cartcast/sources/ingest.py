@@ -28,8 +28,9 @@ FIELDS = ["user_id", "item_id", "behavior_type", "user_geohash", "item_category"
 # The byte-order mark some files start with.
 BOM = "\ufeff"
 
-# A comma outside double quotes: followed by an even number of quotes up to the end.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma outside double quotes: followed by an even number of quotes up to the end. The
+# possessive repeats never step back, so a line of any number of quotes can be split.
+_FIELD_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -173,15 +174,18 @@ def load_behavior_table(log: DataFrame, path: str, mode: str = "replace") -> Dat
 # Written for a null value so that null and the empty string stay distinct.
 CSV_NULL = "\\N"
 
+# Outer spaces, quotes and line breaks in a string come back as they were.
+CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def export_csv(table: DataFrame, path: str) -> None:
     """Write ``table`` as a CSV folder with a header line, replacing earlier output."""
-    table.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL).csv(path)
+    table.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its schema; null comes back as null."""
-    return spark.read.schema(schema).option("header", True).option("nullValue", CSV_NULL).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 # Daily partitions and keyed upserts ------------------------------------------------
