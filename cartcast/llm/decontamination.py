@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -183,7 +184,7 @@ def _search(docs: DataFrame, index: ItemIndex, least_score: float, least_overlap
                 ids, texts = part.column("doc_id").to_pylist(), part.column("text").to_pylist()
                 words = [words_of(t or "") for t in texts]
                 starts = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
-                flat = np.fromiter((code(w, 0) for ws in words for w in ws), np.int64, int(starts[-1]))
+                flat = np.fromiter(map(code, chain.from_iterable(words), repeat(0)), np.int64, int(starts[-1]))
                 best: dict[tuple[int, int], float] = {}
                 for doc, own in passages(flat, starts, index.word_most, least_score):
                     for item, score in index.search(own, least_score).items():
