@@ -2,9 +2,9 @@
 
 The items form a BM25 inverted index; every passage of every document is a query to it.
 An item's weights are divided by its score for its own words, so that a passage with all
-of them scores 1. As in block-max WAND, upper bounds rule out most of the work: a passage
-is dropped if its words' largest weights cannot reach the threshold, and so is a block of
-items. What scores above the threshold is checked word for word: enough of the runs of
+of them scores 1. As in block-max WAND, upper bounds rule out most of the work. The words most
+items share add at most COMMON_WEIGHT to any score, so a passage is dropped if the largest
+weights of its other words cannot make up the rest, and so is a block of items. What scores above the threshold is checked word for word: enough of the runs of
 words in the item's question, and in its answer, must occur in the document.
 """
 
@@ -31,6 +31,7 @@ PASSAGE_WORDS = 2 * PART_WORDS
 BLOCK_ITEMS = 64
 RUN_WORDS = 5
 K1, B = 1.2, 0.75
+COMMON_WEIGHT = 0.3
 
 
 def words_of(text: str) -> list[str]:
@@ -76,6 +77,13 @@ def item_weights(items: DataFrame) -> DataFrame:
     return scored.select("item_id", "part", "word", (F.col("weight") / F.sum("weight").over(own)).alias("weight"))
 
 
+def _rows_of(starts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The rows of all these words in a table in which word w begins at ``starts[w]``."""
+    first, n = starts[words], starts[words + 1] - starts[words]
+    before = np.cumsum(n) - n
+    return np.repeat(first - before, n) + np.arange(n.sum())
+
+
 @dataclass
 class ItemIndex:
     """Postings of one shard of items, by word, with the largest weight in each block."""
@@ -87,7 +95,8 @@ class ItemIndex:
     block_start: np.ndarray
     block_id: np.ndarray
     block_most: np.ndarray
-    word_most: np.ndarray
+    rare_most: np.ndarray
+    common_most: float
     item_ids: np.ndarray
     questions: dict[int, set[tuple[str, ...]]]
     answers: dict[int, set[tuple[str, ...]]]
@@ -101,28 +110,34 @@ class ItemIndex:
         blocks = rows.assign(code=code, block=rows["row"] // BLOCK_ITEMS).groupby(["code", "block"])["weight"].max().reset_index()
         most = np.zeros(len(names) + 1)
         np.maximum.at(most, code, rows["weight"].to_numpy())
+        rare, common_most = most.copy(), 0.0
+        added = np.zeros(len(parts))
+        for word, group in sorted(rows.assign(code=code).groupby("code"), key=lambda g: -len(g[1])):
+            added[group["row"]] += group["weight"]
+            if added.max() > COMMON_WEIGHT:
+                break
+            rare[word], common_most = 0.0, float(added.max())
         codes = np.arange(len(names) + 2)
         texts = {i: split_answer(t) for i, t in zip(items["item_id"], items["text"])}
         return cls(
             dict(zip(names, range(1, len(names) + 1))),
             np.searchsorted(code, codes), rows["row"].to_numpy(), rows["weight"].to_numpy(),
             np.searchsorted(blocks["code"].to_numpy(), codes), blocks["block"].to_numpy(), blocks["weight"].to_numpy(),
-            most, parts["item_id"].to_numpy(),
+            rare, common_most, parts["item_id"].to_numpy(),
             {i: word_runs(words_of(q)) for i, (q, _) in texts.items()},
             {i: word_runs(words_of(a)) for i, (_, a) in texts.items()},
         )
 
     def search(self, words: np.ndarray, least: float) -> dict[int, float]:
         """Items with a score of ``least`` or more for one passage's distinct words."""
-        spans = [slice(self.block_start[w], self.block_start[w + 1]) for w in words]
-        bounds = np.bincount(np.concatenate([self.block_id[s] for s in spans]), np.concatenate([self.block_most[s] for s in spans]))
+        at = _rows_of(self.block_start, words)
+        bounds = np.bincount(self.block_id[at], self.block_most[at])
         good = bounds >= least
         if not good.any():
             return {}
-        spans = [slice(self.posting_start[w], self.posting_start[w + 1]) for w in words]
-        items = np.concatenate([self.posting_item[s] for s in spans])
-        kept = good[items // BLOCK_ITEMS]
-        scores = np.bincount(items[kept], np.concatenate([self.posting_weight[s] for s in spans])[kept])
+        at = _rows_of(self.posting_start, words)
+        at = at[good[self.posting_item[at] // BLOCK_ITEMS]]
+        scores = np.bincount(self.posting_item[at], self.posting_weight[at])
         found: dict[int, float] = {}
         for row in np.flatnonzero(scores >= least):
             item = int(self.item_ids[row])
@@ -133,7 +148,8 @@ class ItemIndex:
 def passages(codes: np.ndarray, starts: np.ndarray, most: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
     """(document, distinct words) of the overlapping passages that may reach ``least``.
 
-    ``codes`` has the words of all documents in a row, ``starts`` where each begins.
+    ``codes`` has the words of all documents in a row, ``starts`` where each begins, and
+    ``most`` the largest weight of each word.
     """
     total = np.concatenate([[0.0], np.cumsum(most[codes])])
     lengths = np.diff(starts)
@@ -144,7 +160,7 @@ def passages(codes: np.ndarray, starts: np.ndarray, most: np.ndarray, least: flo
     for i in np.flatnonzero(total[last] - total[first] >= least - 1e-6):
         words = np.unique(codes[first[i] : last[i]])
         words = words[words > 0]
-        if most[words].sum() >= least:
+        if most[words].sum() >= least - 1e-6:
             yield int(doc[i]), words
 
 
@@ -186,7 +202,7 @@ def _search(docs: DataFrame, index: ItemIndex, least_score: float, least_overlap
                 starts = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
                 flat = np.fromiter(map(code, chain.from_iterable(words), repeat(0)), np.int64, int(starts[-1]))
                 best: dict[tuple[int, int], float] = {}
-                for doc, own in passages(flat, starts, index.word_most, least_score):
+                for doc, own in passages(flat, starts, index.rare_most, least_score - index.common_most):
                     for item, score in index.search(own, least_score).items():
                         best[doc, item] = max(best.get((doc, item), 0.0), score)
                 runs: dict[tuple[int, int], set[tuple[str, ...]]] = {}
