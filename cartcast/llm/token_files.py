@@ -21,13 +21,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.common import text_slices
 
 SCALE_BITS = 20
-LANES = 4
+LANES = 8
 BLOCK_IDS = 4096
 TOGETHER = 512
 STATE_LOW = np.uint64(1 << 31)
@@ -37,7 +38,7 @@ CACHED_WORDS = 400_000
 SHORT_WORD = 9
 
 WHITE_SPACE = " \n\t\r"
-SPACE_RUN = re.compile(r"\s ")
+SPACE_RUN = re.compile(r" (?<=\s )")
 
 
 class Encoder:
@@ -56,36 +57,71 @@ class Encoder:
         size = self.tokenizer.get_vocab_size()
         # A byte-level vocabulary writes each byte as one character.
         self.n_bytes = np.array([special.get(t, len(t)) for t in map(self.tokenizer.id_to_token, range(size))], dtype=np.int64)
-        self.known: dict[str, bytes] = {}
+        # Known words, each with a space before it: word i has size[i] of the ids in pool.
+        self.words = pa.array([], pa.large_string())
+        self.size = np.zeros(0, dtype=np.int64)
+        self.pool = np.zeros(0, dtype="<u4")
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of each word with a space before it; all are encoded as one text."""
-        if words:
-            ids = self._ids([" " + " ".join(words)])[0]
-            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(w.encode()) + 1 for w in words])) + 1
-            flat, start = ids.tobytes(), 0
-            for word, end in zip(words, (4 * ends).tolist()):
-                self.known[word] = flat[start:end]
-                start = end
+    def _forget(self) -> None:
+        """Drop the long words, which seldom come again."""
+        short = pc.less_equal(pc.utf8_length(self.words), SHORT_WORD)
+        keep = short.to_numpy(zero_copy_only=False)
+        self.pool = self.pool[np.repeat(keep, self.size)]
+        self.words, self.size = self.words.filter(short), self.size[keep]
+
+    def _learn(self, words: pa.Array) -> None:
+        """Add words that are not known yet; all are encoded as one text."""
+        ids = self._ids([" " + " ".join(words.to_pylist())])[0]
+        text_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), text_ends) + 1
+        self.words = pa.concat_arrays([self.words, words])
+        self.size = np.concatenate([self.size, np.diff(ends, prepend=0)])
+        self.pool = np.concatenate([self.pool, ids])
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each word among the known ones, after learning the new ones."""
+        found = pc.index_in(words, value_set=self.words)
+        if not found.null_count:
+            return found.to_numpy()
+        new, n_known = words.filter(found.is_null()), len(self.words)
+        coded = new.dictionary_encode()
+        self._learn(coded.dictionary)
+        places = found.fill_null(0).to_numpy().copy()
+        places[found.is_null().to_numpy(zero_copy_only=False)] = n_known + coded.indices.to_numpy()
+        return places
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {w: ids for w, ids in self.known.items() if len(w) <= SHORT_WORD}
+        if len(self.words) > CACHED_WORDS:
+            self._forget()
         bodies = [t.rstrip(WHITE_SPACE) for t in texts]
         whole = [SPACE_RUN.search(b) is not None or b[-1:].isspace() for b in bodies]
-        words = [[t] if w else b.split(" ") for t, b, w in zip(texts, bodies, whole)]
-        seen: set[str] = set()
-        for ws in words:
-            seen.update(ws[1:])
-        self._learn([w for w in seen if w not in self.known])
-        first = self._ids([ws[0] for ws in words])
+        heads = [(t, "") if w else b.partition(" ")[::2] for t, b, w in zip(texts, bodies, whole)]
+        spaced = [not w and len(h) < len(b) for (h, _), b, w in zip(heads, bodies, whole)]
+        parts = pc.split_pattern(pa.array([rest if s else None for (_, rest), s in zip(heads, spaced)], pa.large_string()), " ")
+        first = self._ids([h for h, _ in heads])
         tails = self._ids(["" if w else t[len(b) :] for t, b, w in zip(texts, bodies, whole)])
-        known = self.known
-        return [b"".join([a.tobytes(), *[known[w] for w in ws[1:]], z.tobytes()]) for a, ws, z in zip(first, words, tails)]
+        places = self._look_up(parts.flatten())
+
+        # Pieces are the known words, then each text's first word, then each text's tail.
+        # In a text, the words follow its first word and precede its tail.
+        n, known, text = len(texts), len(self.words), np.arange(len(texts))
+        n_words = pc.fill_null(pc.list_value_length(parts), 0).to_numpy()
+        size = np.concatenate([self.size, [len(x) for x in first], [len(x) for x in tails]]).astype(np.int64)
+        begin, pool = np.cumsum(size) - size, np.concatenate([self.pool, *first, *tails])
+        last = np.cumsum(n_words + 2) - 1
+        order = np.empty(len(places) + 2 * n, dtype=np.int64)
+        order[np.arange(len(places)) + np.repeat(2 * text + 1, n_words)] = places
+        order[last - n_words - 1] = known + text
+        order[last] = known + n + text
+        sizes = size[order]
+        ends = np.cumsum(sizes)
+        ids = pool[np.repeat(begin[order] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+        stops = (4 * ends[last]).tolist()
+        return [ids[a:b] for a, b in zip([0, *stops], stops)]
 
 
 @lru_cache(maxsize=2)
