@@ -32,6 +32,15 @@ def placeholder_score(pair_counts: DataFrame) -> F.Column:
     return (F.col("n_click") + F.lit(10) * F.col("n_collect") + F.lit(10) * F.col("n_cart")).cast("long")
 
 
+def _ranking(score_col: str) -> list[F.Column]:
+    return [F.col(score_col).desc(), F.col("user_id").asc(), F.col("item_id").asc()]
+
+
+def best_rows(scored: DataFrame, k: int, score_col: str = "score") -> DataFrame:
+    """The rows of :func:`top_k` without their rank."""
+    return scored.orderBy(*_ranking(score_col)).limit(k)
+
+
 def top_k(scored: DataFrame, k: int, score_col: str = "score") -> DataFrame:
     """The global top k by score, ties to the smaller user_id then item_id, with rank 1..k.
 
@@ -39,9 +48,8 @@ def top_k(scored: DataFrame, k: int, score_col: str = "score") -> DataFrame:
     top k, so only k rows per partition reach the final merge. Ranking the k survivors
     in one window is bounded by k.
     """
-    order = [F.col(score_col).desc(), F.col("user_id").asc(), F.col("item_id").asc()]
-    best = scored.orderBy(*order).limit(k)
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    order = _ranking(score_col)
+    return best_rows(scored, k, score_col).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def repurchase_filter(predictions: DataFrame, pair_counts: DataFrame, user_recency: DataFrame, recent_buy_h: int = 10) -> DataFrame:
@@ -64,15 +72,14 @@ def precision_recall_f1(predictions: DataFrame, truth: DataFrame) -> DataFrame:
         count_when(F.col("_t")).alias("truth"),
         count_when(F.col("_p") & F.col("_t")).alias("hits"),
     )
+    return with_rates(counts)
+
+
+def with_rates(counts: DataFrame) -> DataFrame:
+    """Add precision, recall and F-measure to rows of predicted, truth and hits."""
     precision = F.col("hits") / (F.col("predicted") + F.lit(0.00001))
     recall = F.when(F.col("truth") == 0, F.lit(0.0)).otherwise(F.col("hits") / F.col("truth"))
-    return counts.select(
-        "predicted",
-        "truth",
-        "hits",
-        precision.alias("precision"),
-        recall.cast("double").alias("recall"),
-    ).withColumn("f1", F.lit(2.0) * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall") + F.lit(0.00001)))
+    return counts.select("*", precision.alias("precision"), recall.cast("double").alias("recall")).withColumn("f1", F.lit(2.0) * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall") + F.lit(0.00001)))
 
 
 def score_summary(scored: DataFrame, truth: DataFrame, score_col: str = "score") -> DataFrame:

@@ -49,6 +49,15 @@ def _pred(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("prediction", "score")
 
 
+def in_few_parts(train: DataFrame, rows_per_part: int = 50_000) -> DataFrame:
+    """``train`` in as many partitions as its rows need, stored.
+
+    Boosting runs thousands of short jobs over its rows, each with a task per partition.
+    """
+    checkpoint_dir(train.sparkSession)
+    return train.coalesce(-(-train.count() // rows_per_part) or 1).checkpoint()
+
+
 def _row_count(train: DataFrame) -> int:
     return int(train.count())
 
@@ -201,14 +210,12 @@ def _weighted_median(preds: list[Column], weights: list[float]) -> Column:
     """The smallest prediction whose cumulative estimator weight reaches half the total."""
     pairs = F.array_sort(F.array(*[F.struct(p.alias("p"), F.lit(w).alias("w")) for p, w in zip(preds, weights)]))
     half = sum(weights) / 2.0
-    cum = F.transform(
-        pairs,
-        lambda e, i: F.struct(
-            e["p"].alias("p"),
-            F.aggregate(F.slice(pairs, 1, i + 1), F.lit(0.0), lambda acc, y: acc + y["w"]).alias("c"),
-        ),
-    )
-    return F.filter(cum, lambda e: e["c"] >= F.lit(half))[0]["p"]
+    none = F.struct(F.lit(0.0).alias("c"), F.lit(None).cast("double").alias("p"))
+
+    def add(acc: Column, e: Column) -> Column:
+        return F.when(acc["c"] < half, F.struct((acc["c"] + e["w"]).alias("c"), e["p"].alias("p"))).otherwise(acc)
+
+    return F.aggregate(pairs, none, add)["p"]
 
 
 def adaboost_regressor_scorer(train: DataFrame, rounds: int = 50, depth: int = 3, rate: float = 0.05) -> Scorer:
@@ -226,14 +233,13 @@ def adaboost_regressor_scorer(train: DataFrame, rounds: int = 50, depth: int = 3
         model = DecisionTreeRegressor(maxDepth=depth, weightCol="w").fit(rows)
         pred = tree_column(model)
         err = F.abs(F.col("label") - pred)
-        peak = rows.agg(F.max(err).alias("m")).first()["m"] or 0.0
-        if peak <= 0.0:
+        stats = rows.agg(F.max(err).alias("peak"), F.sum(F.col("w") * err).alias("bad"), F.sum("w").alias("all")).first()
+        if not stats["peak"]:
             trees.append(pred)
             weights.append(1.0)
             break
-        loss = err / F.lit(peak)
-        stats = rows.agg(F.sum(F.col("w") * loss).alias("l"), F.sum("w").alias("all")).first()
-        avg = stats["l"] / stats["all"]
+        loss = err / F.lit(stats["peak"])
+        avg = stats["bad"] / stats["peak"] / stats["all"]
         if avg >= 0.5:
             if not trees:
                 trees.append(pred)

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions import DEFAULT_CUTOFF, TRAIN_CUTOFF
 from cartcast.operators import evaluate, geo, item_features, pair_features, snapshot, training, user_features
-from cartcast.session import checkpoint_dir, new_output_dir, prepare
+from cartcast.session import new_output_dir, prepare
 from cartcast.sources import read_catalog, read_log, read_region_rules
 
 PAIR = ["user_id", "item_id"]
@@ -24,6 +26,9 @@ PAIR = ["user_id", "item_id"]
 # Nested training ratios (negatives per positive) of the ratio sweep.
 TRAINING_RATIOS = (2, 4, 6, 8, 10, 12, 14)
 
+# Feature tables that are built side by side.
+TABLES_AT_ONCE = 4
+
 
 class Snapshot:
     """The inputs of one cutoff: whole aged history, its catalog part, and the truth."""
@@ -46,6 +51,18 @@ class Snapshot:
         return pair_features.pair_counts_recency(self.catalog_aged)
 
 
+def _item_categories(snap: Snapshot) -> DataFrame:
+    """Per item: its share of its category and the category's funnel.
+
+    An item seen under several categories takes the one with the least id.
+    """
+    items = item_features.item_vs_category(snap.catalog_aged)
+    first = items.groupBy("item_id").agg(F.min("item_category").alias("item_category"))
+    funnel = item_features.category_funnel(snap.catalog_aged)
+    funnel = funnel.select("item_category", *[F.col(c).alias(f"category_{c}") for c in funnel.columns if c != "item_category"])
+    return first.join(items, ["item_id", "item_category"]).join(funnel, "item_category").drop("item_category")
+
+
 # The feature tables of a training matrix: name, join keys, and how to build it.
 PAIR_TABLES: list[tuple[str, list[str], Callable[[Snapshot], DataFrame]]] = [
     ("pair_counts_recency", PAIR, lambda s: pair_features.pair_counts_recency(s.catalog_aged)),
@@ -54,43 +71,55 @@ PAIR_TABLES: list[tuple[str, list[str], Callable[[Snapshot], DataFrame]]] = [
     ("pair_window_activity", PAIR, lambda s: pair_features.pair_window_activity(s.catalog_aged)),
     ("pair_affinity", PAIR, lambda s: pair_features.pair_affinity(s.catalog_aged)),
     ("pair_last_day_profile", PAIR, lambda s: pair_features.pair_last_day_profile(s.catalog_aged)),
+    ("pair_hourly_cumulative", PAIR, lambda s: pair_features.pair_hourly_cumulative(s.catalog_aged)),
 ]
 USER_ITEM_TABLES: list[tuple[str, list[str], Callable[[Snapshot], DataFrame]]] = [
     ("user_conversion", ["user_id"], lambda s: user_features.user_conversion(s.aged)),
     ("user_recency", ["user_id"], lambda s: user_features.user_recency(s.aged)),
     ("user_recent_counts", ["user_id"], lambda s: user_features.user_recent_counts(s.aged)),
     ("user_item_conversion", ["user_id"], lambda s: user_features.user_item_conversion(s.aged)),
+    ("user_breadth", ["user_id"], lambda s: user_features.user_breadth(s.aged)),
     ("item_engagement", ["item_id"], lambda s: item_features.item_engagement(s.catalog_aged)),
     ("item_trend", ["item_id"], lambda s: item_features.item_trend(s.catalog_aged)),
     ("item_user_conversion", ["item_id"], lambda s: item_features.item_user_conversion(s.catalog_aged)),
+    ("item_hot_level", ["item_id"], lambda s: item_features.item_hot_level(s.catalog_aged)),
+    ("item_category", ["item_id"], _item_categories),
 ]
 MATRIX_TABLES = PAIR_TABLES + USER_ITEM_TABLES
 
 
-def _frames(snap: Snapshot, tables) -> dict[str, DataFrame]:
-    """Each feature table computed once and checkpointed to the shared checkpoint folder.
+def _frames(snap: Snapshot, tables, out: str | None = None) -> dict[str, DataFrame]:
+    """Each feature table computed once and written below ``out``, by default a new folder.
 
     Fitting the scalers reads every table and the matrix joins read them again; the
-    checkpoint keeps both from recomputing the aggregates over the log and keeps the
-    join plan short.
+    stored tables keep both from recomputing the aggregates over the log and keep the
+    join plan short. The tables do not depend on each other, so a few are built at once.
     """
-    checkpoint_dir(snap.spark)
-    return {name: build(snap).checkpoint() for name, _, build in tables}
+    out = out or new_output_dir(snap.spark, "features")
 
+    def store(table) -> DataFrame:
+        name, _, build = table
+        path = os.path.join(out, name)
+        build(snap).write.mode("overwrite").parquet(path)
+        return snap.spark.read.parquet(path)
 
-def _spec(tables) -> list[tuple[str, list[str]]]:
-    return [(name, keys) for name, keys, _ in tables]
+    with ThreadPoolExecutor(max_workers=TABLES_AT_ONCE) as pool:
+        return dict(zip([name for name, _, _ in tables], pool.map(store, tables)))
+
+
+def _features_dir(out: str, cutoff: str) -> str:
+    return os.path.join(out, "features", cutoff.replace(" ", "-"))
 
 
-def fitted_assembler(train: Snapshot, tables=MATRIX_TABLES) -> training.FeatureAssembler:
-    return training.FeatureAssembler(_spec(tables)).fit(_frames(train, tables))
+def _spec(tables) -> list[tuple[str, list[str]]]:
+    return [(name, keys) for name, keys, _ in tables]
 
 
 def training_matrix(spark: SparkSession, folder: str, cutoff: str = TRAIN_CUTOFF, tables=MATRIX_TABLES) -> DataFrame:
     """Every labelled pair at ``cutoff`` with all scaled feature columns."""
     snap = Snapshot(spark, folder, cutoff)
-    assembler = fitted_assembler(snap, tables)
-    return assembler.transform(snap.labelled(), _frames(snap, tables))
+    frames = _frames(snap, tables)
+    return training.FeatureAssembler(_spec(tables)).fit(frames).transform(snap.labelled(), frames)
 
 
 # Registered jobs -------------------------------------------------------------------
@@ -127,16 +156,16 @@ def select_k_best(spark: SparkSession, folder: str, k: int = 4, cutoff: str = TR
 
 
 def assemble_features(spark: SparkSession, folder: str, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
-    """The unsampled training matrix: labelled pairs and thirteen scaled feature tables."""
+    """The unsampled training matrix: labelled pairs and all scaled feature tables."""
     return training_matrix(spark, folder, cutoff)
 
 
 def extend_features(spark: SparkSession, folder: str, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
     """A pair-feature matrix extended with user and item tables without rescaling it."""
     snap = Snapshot(spark, folder, cutoff)
-    base = training.FeatureAssembler(_spec(PAIR_TABLES))
-    base.fit(_frames(snap, PAIR_TABLES))
-    matrix = base.transform(snap.labelled(), _frames(snap, PAIR_TABLES))
+    frames = _frames(snap, PAIR_TABLES)
+    base = training.FeatureAssembler(_spec(PAIR_TABLES)).fit(frames)
+    matrix = base.transform(snap.labelled(), frames)
     return base.extend(matrix, _frames(snap, USER_ITEM_TABLES), _spec(USER_ITEM_TABLES))
 
 
@@ -152,20 +181,24 @@ def ratio_training_sets(
     """Nested training matrices at each ratio plus the unsampled scoring matrix.
 
     Scaling is fitted once on the unsampled training snapshot and reused for the
-    scoring snapshot. The training matrix is written once; every ratio's set is a
-    sample of it written to ``sets/ratio=R``, the scoring set to ``sets/ratio=0``.
+    scoring snapshot. Each cutoff's feature tables are written once, to
+    ``features/<cutoff>``. The training matrix is written once; every ratio's set is drawn
+    from its pairs alone and written to ``sets/ratio=R``, the scoring set to ``sets/ratio=0``.
     Returns positives and negatives per ratio, counted from the written sets.
     """
     out = out_dir or new_output_dir(spark, "ratio_training_sets")
     train = Snapshot(spark, folder, train_cutoff)
-    assembler = fitted_assembler(train)
+    frames = _frames(train, MATRIX_TABLES, _features_dir(out, train_cutoff))
+    assembler = training.FeatureAssembler(_spec(MATRIX_TABLES)).fit(frames)
     full = os.path.join(out, "train_matrix")
-    assembler.transform(train.labelled(), _frames(train, MATRIX_TABLES)).write.mode("overwrite").parquet(full)
+    assembler.transform(train.labelled(), frames).write.mode("overwrite").parquet(full)
     matrix = spark.read.parquet(full)
-    for r in ratios:
-        training.negative_sample(matrix, r, seed).write.mode("overwrite").parquet(os.path.join(out, "sets", f"ratio={r}"))
+    pairs = matrix.select(*PAIR, "label")
+    drawn = [training.negative_sample(pairs, r, seed).select(*PAIR, F.lit(int(r)).alias("ratio")) for r in ratios]
+    matrix.join(reduce(DataFrame.unionByName, drawn), PAIR).write.mode("overwrite").partitionBy("ratio").parquet(os.path.join(out, "sets"))
     score = Snapshot(spark, folder, score_cutoff)
-    assembler.transform(score.labelled(), _frames(score, MATRIX_TABLES)).write.mode("overwrite").parquet(
+    frames = _frames(score, MATRIX_TABLES, _features_dir(out, score_cutoff))
+    assembler.transform(score.labelled(), frames).write.mode("overwrite").parquet(
         os.path.join(out, "sets", "ratio=0")
     )
     sets = spark.read.parquet(os.path.join(out, "sets"))
@@ -192,13 +225,16 @@ def region_training_sets(spark: SparkSession, folder: str, seed: int = 7, out_di
     )
 
 
-def feature_matrix(spark: SparkSession, folder: str, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession, folder: str, cutoff: str = TRAIN_CUTOFF, columns: list[str] | None = None
+) -> DataFrame:
     """The training matrix in model form: pair keys, one ``features`` vector and the label.
 
-    The vector holds the scaled columns of :func:`assemble_features` in their order.
+    The vector holds ``columns`` in the order given, by default every scaled column of
+    :func:`assemble_features` (named ``table__column``).
     """
     from cartcast.operators.models import with_features
 
     matrix = training_matrix(spark, folder, cutoff)
-    cols = [c for c in matrix.columns if "__" in c]
+    cols = columns or [c for c in matrix.columns if "__" in c]
     return with_features(matrix, cols).select(*PAIR, "features", F.col("label").cast("double").alias("label"))

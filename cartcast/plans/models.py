@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions import DEFAULT_CUTOFF, TRAIN_CUTOFF
 from cartcast.operators import evaluate, models, training, user_features
+from cartcast.plans import datasets
 from cartcast.plans.datasets import Snapshot
 from cartcast.session import checkpoint_dir, new_output_dir
 
@@ -117,30 +118,43 @@ def model_sweep(
 ) -> DataFrame:
     """Metrics of each (model, setting, ratio) on the next day's purchases.
 
-    Candidates, truth and the scoring vectors are computed once; every fit trains on a
-    nested sample of the same labelled snapshot and is evaluated on the later day. The
-    fits are independent, so up to ``parallel_fits`` of them are submitted at once from
-    driver threads; Spark schedules their jobs side by side, which keeps a cluster busy
-    when training sets are small, and queues them when each fit fills it.
+    Models train on the written matrices of :func:`datasets.ratio_training_sets`. The
+    candidates of the later day are stored once with their features, whether a prediction
+    may keep them and whether they were bought, so a fit is evaluated in one pass over
+    them. Fits are independent: up to ``parallel_fits`` are submitted at once from driver
+    threads, the longest first, and Spark schedules their jobs side by side.
     """
-    inputs = ModelInputs(spark, folder)
-    truth = inputs.score_snap.truth().checkpoint()
-    inputs.scoring = inputs.scoring.checkpoint()
-    sets = {ratio: inputs.train(ratio) for ratio in ratios}
+    out = new_output_dir(spark, "model_sweep")
+    datasets.ratio_training_sets(spark, folder, ratios=ratios, out_dir=out)
+    sets = spark.read.parquet(os.path.join(out, "sets"))
+    matrix = models.with_features(sets, [c for c in sets.columns if "__" in c]).select(*PAIR, "features", "label", "ratio")
+    train = {r: models.in_few_parts(matrix.filter(F.col("ratio") == r).select("features", "label")) for r in ratios}
+
+    snap = Snapshot(spark, folder, DEFAULT_CUTOFF)
+    counts = snap.pair_counts()
+    candidates = evaluate.recent_click_candidates(counts).select(*PAIR)
+    kept = evaluate.repurchase_filter(candidates, counts, user_features.user_recency(snap.aged)).withColumn("kept", F.lit(True))
+    truth = snap.truth().checkpoint()
+    rows = models.in_few_parts(
+        matrix.filter(F.col("ratio") == 0)
+        .select(*PAIR, "features")
+        .join(candidates, PAIR, "left_semi")
+        .join(kept, PAIR, "left")
+        .join(truth.withColumn("bought", F.lit(True)), PAIR, "left")
+    )
 
     def run(task) -> tuple:
-        ratio, model, setting, fit = task
-        predictions = predict_top_k(inputs, inputs.score(fit(sets[ratio])), k)
-        m = evaluate.precision_recall_f1(predictions, truth).first()
-        return (model, setting, int(ratio), m["predicted"], m["hits"], m["precision"], m["recall"], m["f1"])
+        ratio, (model, setting, fit) = task
+        best = evaluate.best_rows(fit(train[ratio])(rows).select(*PAIR, "kept", "bought", "score"), k)
+        m = best.agg(F.count_if("kept").alias("predicted"), F.count_if(F.col("kept") & F.col("bought")).alias("hits")).first()
+        return (model, setting, int(ratio), m["predicted"], m["hits"])
 
-    tasks = [(ratio, model, setting, fit) for ratio in ratios for model, setting, fit in (grid or MODEL_GRID)]
+    slow = {"gbt_classify": 0, "adaboost_regress": 1}
+    tasks = sorted(((r, entry) for r in ratios for entry in (grid or MODEL_GRID)), key=lambda t: slow.get(t[1][0], 2))
     with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-        rows = list(pool.map(run, tasks))
-    return spark.createDataFrame(
-        rows,
-        "model string, setting string, ratio int, predicted long, hits long, precision double, recall double, f1 double",
-    )
+        found = list(pool.map(run, tasks))
+    measured = spark.createDataFrame(found, "model string, setting string, ratio int, predicted long, hits long")
+    return evaluate.with_rates(measured.withColumn("truth", F.lit(truth.count()))).drop("truth")
 
 
 def model_cascade(
@@ -219,8 +233,6 @@ def purchase_prediction_run(
     the next day's recently clicked pairs, and writes the predictions and one metrics
     row. Returns the predictions.
     """
-    from cartcast.plans import datasets
-
     out = out_dir or new_output_dir(spark, "purchase_prediction_run")
     datasets.ratio_training_sets(spark, folder, out_dir=os.path.join(out, "training"))
     sets = spark.read.parquet(os.path.join(out, "training", "sets"))
