@@ -192,8 +192,12 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_daily_partitions(events: DataFrame, path: str, date_col: str = "event_date") -> None:
-    """Write ``events`` partitioned by day; only the days present in ``events`` are replaced."""
-    events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
+    """Write ``events`` partitioned by day; only the days present in ``events`` are replaced.
+
+    Rows are gathered by day first, a large day in several tasks, so the number of files
+    follows a day's size and not the number of tasks that made the rows.
+    """
+    events.hint("rebalance", F.col(date_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
 
 
 def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], part_col: str, schema: T.StructType) -> None:
