@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.llm.common import text_slices
+from cartcast.llm.common import batch_rows, text_slices
 
 SCALE_BITS = 20
 LANES = 8
@@ -34,8 +34,9 @@ TOGETHER = 512
 STATE_LOW = np.uint64(1 << 31)
 LOW_WORD = np.uint64(0xFFFFFFFF)
 HEADER = np.dtype([("n_ids", "<u4"), ("n_words", "<u4"), ("crc32", "<u4"), ("states", "<u8", LANES)])
-CACHED_WORDS = 400_000
-SHORT_WORD = 9
+CACHED_WORDS = 200_000
+ENCODED_BYTES = 2 << 20
+ENCODED_ROWS = 2000
 
 WHITE_SPACE = " \n\t\r"
 SPACE_RUN = re.compile(r" (?<=\s )")
@@ -61,16 +62,17 @@ class Encoder:
         self.words = pa.array([], pa.large_string())
         self.size = np.zeros(0, dtype=np.int64)
         self.pool = np.zeros(0, dtype="<u4")
+        self.uses = np.zeros(0, dtype=np.int64)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        """Drop the long words, which seldom come again."""
-        short = pc.less_equal(pc.utf8_length(self.words), SHORT_WORD)
-        keep = short.to_numpy(zero_copy_only=False)
+        """Keep the half of CACHED_WORDS that was used most."""
+        keep = np.zeros(len(self.words), dtype=bool)
+        keep[np.argsort(-self.uses, kind="stable")[: CACHED_WORDS // 2]] = True
         self.pool = self.pool[np.repeat(keep, self.size)]
-        self.words, self.size = self.words.filter(short), self.size[keep]
+        self.words, self.size, self.uses = self.words.filter(pa.array(keep)), self.size[keep], self.uses[keep]
 
     def _learn(self, words: pa.Array) -> None:
         """Add words that are not known yet; all are encoded as one text."""
@@ -80,6 +82,7 @@ class Encoder:
         self.words = pa.concat_arrays([self.words, words])
         self.size = np.concatenate([self.size, np.diff(ends, prepend=0)])
         self.pool = np.concatenate([self.pool, ids])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), dtype=np.int64)])
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The place of each word among the known ones, after learning the new ones."""
@@ -105,6 +108,7 @@ class Encoder:
         first = self._ids([h for h, _ in heads])
         tails = self._ids(["" if w else t[len(b) :] for t, b, w in zip(texts, bodies, whole)])
         places = self._look_up(parts.flatten())
+        self.uses += np.bincount(places, minlength=len(self.words))
 
         # Pieces are the known words, then each text's first word, then each text's tail.
         # In a text, the words follow its first word and precede its tail.
@@ -264,12 +268,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = load_encoder(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=ENCODED_BYTES):
                 ids = [x + end for x in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     columns = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    columns.mapInArrow(tokenize, "doc_id long, ids binary").write.option("compression", "zstd").parquet(f"{path}/ids")
+    with batch_rows(spark, ENCODED_ROWS):
+        columns.mapInArrow(tokenize, "doc_id long, ids binary").write.option("compression", "zstd").parquet(f"{path}/ids")
     plain = spark.read.schema("doc_id long, ids binary").parquet(f"{path}/ids")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,7 +316,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     schema = "doc_id long, n_tokens long, code binary, part int"
     ordered = plain.mapInArrow(encode, schema).repartitionById(parts, "part").sortWithinPartitions("doc_id", "n_tokens", "code")
-    ordered.mapInArrow(place, f"{schema}, start_in_part long").write.option("compression", "none").parquet(f"{path}/documents")
+    with batch_rows(spark, ENCODED_ROWS):
+        ordered.mapInArrow(place, f"{schema}, start_in_part long").write.option("compression", "none").parquet(f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
