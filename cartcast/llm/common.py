@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartcast.session import new_output_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,7 +61,10 @@ def unused_name(df: DataFrame, base: str) -> str:
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of ``batch`` whose texts hold at most ``max_bytes``, or one row."""
+    """Consecutive slices of ``batch`` whose texts hold at most ``max_bytes``, or one row.
+
+    Workers live on after a job, so what Arrow has freed goes back to the system.
+    """
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(size, dtype=np.int64)
     start = 0
@@ -70,6 +73,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SL
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def fold(doc_id: Column, parts: int) -> Column:

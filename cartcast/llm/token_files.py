@@ -37,6 +37,7 @@ HEADER = np.dtype([("n_ids", "<u4"), ("n_words", "<u4"), ("crc32", "<u4"), ("sta
 CACHED_WORDS = 200_000
 ENCODED_BYTES = 2 << 20
 ENCODED_ROWS = 2000
+CODED_BYTES = 4 << 20
 
 WHITE_SPACE = " \n\t\r"
 SPACE_RUN = re.compile(r" (?<=\s )")
@@ -280,7 +281,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for part in text_slices(batch, "ids"):
+            for part in text_slices(batch, "ids", CODED_BYTES):
                 seen = np.bincount(np.frombuffer(b"".join(part.column("ids").to_pylist()), "<u4"), minlength=len(total))
                 seen[: len(total)] += total
                 total = seen
@@ -299,7 +300,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "ids"):
+            for part in text_slices(batch, "ids", CODED_BYTES):
                 ids = [np.frombuffer(x, "<u4") for x in part.column("ids").to_pylist()]
                 codes = encode_documents(ids, shared.value)
                 doc_ids = part.column("doc_id")
@@ -331,7 +332,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "code"):
+            for part in text_slices(batch, "code", CODED_BYTES):
                 ids = decode_documents(part.column("code").to_pylist(), shared.value)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("part"), part.column("start_in_part"), pa.array([len(x) for x in ids], pa.int64()), pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())],
