@@ -120,16 +120,18 @@ class PieceModel:
 def fit(docs: DataFrame, train: Column, model_path: str, per_language: int = 3000, smoothing: float = 0.5) -> PieceModel:
     """Estimate piece probabilities from labelled rows of ``docs`` (text, lang).
 
-    ``per_language`` bounds the rows that are used of each language, chosen by a hash of
-    the text. Pieces are counted on executors as the tokenizer segments the text.
+    About ``per_language`` distinct texts are used of each language, chosen by their hash,
+    and each counts once, however many copies it has; the prior counts all rows. Pieces
+    are counted on executors as the tokenizer segments the text.
     """
-    labelled = docs.filter(train & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = docs.filter(train & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang", F.xxhash64("text").alias("text_hash"))
+    groups = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.countDistinct("text_hash").alias("texts")).collect()
+    sizes, texts_of = {r["lang"]: r["n"] for r in groups}, {r["lang"]: r["texts"] for r in groups}
     languages = sorted(sizes)
     share = F.lit(0.0)
     for lang in languages:
-        share = F.when(F.col("lang") == lang, min(1.0, per_language / sizes[lang])).otherwise(share)
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+        share = F.when(F.col("lang") == lang, min(1.0, per_language / texts_of[lang])).otherwise(share)
+    chosen = labelled.filter(F.pmod("text_hash", F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["lang", "text_hash"]).select("text", "lang")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
