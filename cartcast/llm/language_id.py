@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from cartcast.llm.common import text_slices
 
 SPACE = "▁"
-LONGEST_PIECE = 12
 WORD_CHARS = 48
 CACHED_WORDS = 400_000
 HASH_BITS = 21
@@ -38,11 +37,11 @@ def _mix(a: np.ndarray, length: int) -> np.ndarray:
     return a ^ (a >> np.uint64(29))
 
 
-def _windows(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For l = 1, 2, ...: hashes of all substrings of l characters, one row per word."""
+def _windows(codes: np.ndarray, longest: int = WORD_CHARS + 1) -> Iterator[tuple[int, np.ndarray]]:
+    """For l = 1 to ``longest``: hashes of all substrings of l characters, one row per word."""
     rolling = np.zeros(codes.shape, dtype=np.uint64)
     width = codes.shape[1]
-    for length in range(1, min(LONGEST_PIECE, width) + 1):
+    for length in range(1, min(longest, width) + 1):
         rolling = rolling[:, : width - length + 1] * np.uint64(0x100000001B3) + codes[:, length - 1 :] + np.uint64(1)
         yield length, _mix(rolling, length)
 
@@ -60,6 +59,7 @@ class PieceModel:
     hashes: np.ndarray
     prob: np.ndarray
     unknown: np.ndarray
+    longest: int = WORD_CHARS + 1
     slots: np.ndarray = field(init=False)
     deepest: int = field(init=False)
 
@@ -95,7 +95,7 @@ class PieceModel:
     def _forward(self, words: list[str], lengths: np.ndarray) -> np.ndarray:
         codes = _codes(words)
         width = codes.shape[1]
-        pieces = {length: self.find(hashes) for length, hashes in _windows(codes)}
+        pieces = {length: self.find(hashes) for length, hashes in _windows(codes, self.longest)}
         prob = np.vstack([self.prob, np.zeros(len(self.languages))])
         alpha = np.zeros((width + 1, len(words), len(self.languages)))
         alpha[0] = 1.0
@@ -103,13 +103,13 @@ class PieceModel:
         out = np.zeros((len(words), len(self.languages)))
         for end in range(1, width + 1):
             total = alpha[end - 1] * self.unknown * (pieces[1][:, end - 1] < 0)[:, None]
-            for length in range(1, min(LONGEST_PIECE, end) + 1):
+            for length in range(1, min(self.longest, end) + 1):
                 found = pieces[length][:, end - length]
                 hit = np.flatnonzero(found >= 0)
                 total[hit] += alpha[end - length, hit] * prob[found[hit]]
             # Recent values are kept near 1, so that long words do not underflow.
             top = np.maximum(total.max(axis=1, keepdims=True), 1e-300)
-            alpha[max(0, end - LONGEST_PIECE) : end] /= top
+            alpha[max(0, end - self.longest) : end] /= top
             alpha[end] = total / top
             scale += np.log(top)
             done = lengths == end
@@ -150,7 +150,7 @@ def fit(docs: DataFrame, train: Column, model_path: str, per_language: int = 300
     counts = chosen.mapInArrow(count, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect()
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     texts = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    usable = [i for i, t in enumerate(texts) if 0 < len(t) <= LONGEST_PIECE and not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    usable = [i for i, t in enumerate(texts) if t and not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
     table = np.full((len(texts), len(languages)), smoothing)
     column = {lang: k for k, lang in enumerate(languages)}
     for row in counts:
@@ -162,9 +162,9 @@ def fit(docs: DataFrame, train: Column, model_path: str, per_language: int = 300
     order, hashes = [], []
     for length, at in by_length.items():
         order += at
-        hashes.append([h for n, h in _windows(_codes([texts[i] for i in at])) if n == length][0][:, 0])
+        hashes.append([h for n, h in _windows(_codes([texts[i] for i in at]), length) if n == length][0][:, 0])
     prior = np.array([sizes[lang] for lang in languages], dtype=float)
-    return PieceModel(languages, np.log(prior / max(1.0, prior.sum())), np.concatenate(hashes), table[order] / total, smoothing / total)
+    return PieceModel(languages, np.log(prior / max(1.0, prior.sum())), np.concatenate(hashes), table[order] / total, smoothing / total, max(by_length))
 
 
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
