@@ -50,31 +50,31 @@ def word_runs(words: list[str]) -> set[tuple[str, ...]]:
 
 
 def item_words(items: DataFrame) -> DataFrame:
-    """Rows (item_id, part, word, n, length): words of parts of at most PART_WORDS words."""
+    """Rows (item, part, word, n, length): words of parts of at most PART_WORDS words."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
+            for item, text in zip(batch.column("item").to_pylist(), batch.column("text").to_pylist()):
                 words = words_of(text)
                 for part, start in enumerate(range(0, len(words), PART_WORDS)):
                     own = words[start : start + PART_WORDS]
                     rows += [(item, part, w, n, len(own)) for w, n in Counter(own).items()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32()))], names=["item_id", "part", "word", "n", "length"])
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32()))], names=["item", "part", "word", "n", "length"])
 
-    return items.mapInArrow(count, "item_id long, part int, word string, n int, length int")
+    return items.mapInArrow(count, "item long, part int, word string, n int, length int")
 
 
 def item_weights(items: DataFrame) -> DataFrame:
-    """BM25 weights (item_id, part, word, weight), 1 in sum for each part of an item."""
+    """BM25 weights (item, part, word, weight), 1 in sum for each part of an item."""
     words = stored(item_words(items), "benchmark-words")
-    parts = words.select("item_id", "part", "length").distinct().agg(F.count("*").alias("parts"), F.avg("length").alias("mean"))
+    parts = words.select("item", "part", "length").distinct().agg(F.count("*").alias("parts"), F.avg("length").alias("mean"))
     spread = words.groupBy("word").agg(F.count("*").alias("df"))
     idf = F.log(1 + (F.col("parts") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("n") * (K1 + 1) / (F.col("n") + K1 * (1 - B + B * F.col("length") / F.col("mean")))
     scored = words.join(spread, "word").join(F.broadcast(parts)).withColumn("weight", idf * tf)
-    own = Window.partitionBy("item_id", "part")
-    return scored.select("item_id", "part", "word", (F.col("weight") / F.sum("weight").over(own)).alias("weight"))
+    own = Window.partitionBy("item", "part")
+    return scored.select("item", "part", "word", (F.col("weight") / F.sum("weight").over(own)).alias("weight"))
 
 
 def _rows_of(starts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -97,14 +97,15 @@ class ItemIndex:
     block_most: np.ndarray
     rare_most: np.ndarray
     common_most: float
-    item_ids: np.ndarray
+    items: np.ndarray
+    item_ids: dict[int, int | None]
     questions: dict[int, set[tuple[str, ...]]]
     answers: dict[int, set[tuple[str, ...]]]
 
     @classmethod
     def build(cls, weights: pd.DataFrame, items: pd.DataFrame) -> ItemIndex:
-        parts = weights[["item_id", "part"]].drop_duplicates().sort_values(["item_id", "part"]).reset_index(drop=True)
-        rows = weights.merge(parts.reset_index(names="row"), on=["item_id", "part"]).sort_values(["word", "row"])
+        parts = weights[["item", "part"]].drop_duplicates().sort_values(["item", "part"]).reset_index(drop=True)
+        rows = weights.merge(parts.reset_index(names="row"), on=["item", "part"]).sort_values(["word", "row"])
         code, names = pd.factorize(rows["word"], sort=True)
         code = code + 1  # 0 stands for words that no item has
         blocks = rows.assign(code=code, block=rows["row"] // BLOCK_ITEMS).groupby(["code", "block"])["weight"].max().reset_index()
@@ -118,12 +119,13 @@ class ItemIndex:
                 break
             rare[word], common_most = 0.0, float(added.max())
         codes = np.arange(len(names) + 2)
-        texts = {i: split_answer(t) for i, t in zip(items["item_id"], items["text"])}
+        texts = {i: split_answer(t) for i, t in zip(items["item"], items["text"])}
         return cls(
             dict(zip(names, range(1, len(names) + 1))),
             np.searchsorted(code, codes), rows["row"].to_numpy(), rows["weight"].to_numpy(),
             np.searchsorted(blocks["code"].to_numpy(), codes), blocks["block"].to_numpy(), blocks["weight"].to_numpy(),
-            rare, common_most, parts["item_id"].to_numpy(),
+            rare, common_most, parts["item"].to_numpy(),
+            {i: None if pd.isna(name) else int(name) for i, name in zip(items["item"], items["item_id"])},
             {i: word_runs(words_of(q)) for i, (q, _) in texts.items()},
             {i: word_runs(words_of(a)) for i, (_, a) in texts.items()},
         )
@@ -140,7 +142,7 @@ class ItemIndex:
         scores = np.bincount(self.posting_item[at], self.posting_weight[at])
         found: dict[int, float] = {}
         for row in np.flatnonzero(scores >= least):
-            item = int(self.item_ids[row])
+            item = int(self.items[row])
             found[item] = max(found.get(item, 0.0), float(scores[row]))
         return found
 
@@ -172,17 +174,18 @@ def contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.5, le
     words that occur in the document; both must reach ``least_overlap``, an item without
     a separate answer counting as its question alone. Items are searched in shards of
     about ``shard_items`` rows, so that an index of any size fits the executors. Null or
-    empty items and texts match nothing; rows that repeat an item_id with another text
-    are told apart only by the first text in order.
+    empty texts match nothing. Each distinct pair of item_id and text is an item of its
+    own, so that benchmarks with their own numbering, or none, can stand in one table.
     """
-    items = items.filter("item_id is not null and text is not null").groupBy(F.col("item_id").cast("long").alias("item_id")).agg(F.min(F.col("text").cast("string")).alias("text"))
-    items = stored(items, "benchmark-items")
+    items = items.selectExpr("cast(item_id as long) item_id", "cast(text as string) text").filter("text is not null").distinct()
+    # Ids go to the index as text, since pandas would turn whole numbers beside nulls into floats.
+    items = stored(items.select(F.monotonically_increasing_id().alias("item"), F.col("item_id").cast("string"), "text"), "benchmark-items")
     weights = stored(item_weights(items), "benchmark-index")
     shards = max(1, -(-items.count() // shard_items))
     columns = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
     found = None
     for shard in range(shards):
-        own = F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard
+        own = F.pmod(F.xxhash64("item"), F.lit(shards)) == shard
         index = ItemIndex.build(weights.filter(own).toPandas(), items.filter(own).toPandas())
         part = _search(columns, index, least_score, least_overlap)
         found = part if found is None else found.unionByName(part)
@@ -214,7 +217,7 @@ def _search(docs: DataFrame, index: ItemIndex, least_score: float, least_overlap
                             runs[doc, n] = {tuple(words[doc][i : i + n]) for i in range(len(words[doc]) - n + 1)}
                     shares = [sum(r in runs[doc, len(r)] for r in x) / len(x) if x else None for x in (question, answer)]
                     if all(s is None or s >= least_overlap for s in shares):
-                        rows.append((ids[doc], item, score, *shares))
+                        rows.append((ids[doc], index.item_ids[item], score, *shares))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()))],
                     names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],
