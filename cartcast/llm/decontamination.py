@@ -5,7 +5,8 @@ An item's weights are divided by its score for its own words, so that a passage
 of them scores 1. As in block-max WAND, upper bounds rule out most of the work. The words most
 items share add at most COMMON_WEIGHT to any score, so a passage is dropped if the largest
 weights of its other words cannot make up the rest, and so is a block of items. What scores above the threshold is checked word for word: enough of the runs of
-words in the item's question, and in its answer, must occur in the document.
+words in the item's question, and in its answer, must occur in the document, or most runs
+of the whole item, as the answer is only taken to be its last sentence.
 """
 
 from __future__ import annotations
@@ -101,6 +102,7 @@ class ItemIndex:
     item_ids: dict[int, int | None]
     questions: dict[int, set[tuple[str, ...]]]
     answers: dict[int, set[tuple[str, ...]]]
+    texts: dict[int, str]
 
     @classmethod
     def build(cls, weights: pd.DataFrame, items: pd.DataFrame) -> ItemIndex:
@@ -128,6 +130,7 @@ class ItemIndex:
             {i: None if pd.isna(name) else int(name) for i, name in zip(items["item"], items["item_id"])},
             {i: word_runs(words_of(q)) for i, (q, _) in texts.items()},
             {i: word_runs(words_of(a)) for i, (_, a) in texts.items()},
+            dict(zip(items["item"], items["text"])),
         )
 
     def search(self, words: np.ndarray, least: float) -> dict[int, float]:
@@ -166,13 +169,14 @@ def passages(codes: np.ndarray, starts: np.ndarray, most: np.ndarray, least: flo
             yield int(doc[i]), words
 
 
-def contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.5, least_overlap: float = 0.5, shard_items: int = 20_000) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.5, least_overlap: float = 0.5, least_whole: float = 0.8, shard_items: int = 20_000) -> DataFrame:
     """Rows (doc_id, item_id, score, question_overlap, answer_overlap), one for each
     document row and each benchmark item found in it.
 
     ``items`` has item_id and text. Overlaps are the shares of the item's runs of five
     words that occur in the document; both must reach ``least_overlap``, an item without
-    a separate answer counting as its question alone. Items are searched in shards of
+    a separate answer counting as its question alone, or the share of the whole item's runs
+    must reach ``least_whole``. Items are searched in shards of
     about ``shard_items`` rows, so that an index of any size fits the executors. Null or
     empty texts match nothing. Each distinct pair of item_id and text is an item of its
     own, so that benchmarks with their own numbering, or none, can stand in one table.
@@ -187,12 +191,12 @@ def contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.5, le
     for shard in range(shards):
         own = F.pmod(F.xxhash64("item"), F.lit(shards)) == shard
         index = ItemIndex.build(weights.filter(own).toPandas(), items.filter(own).toPandas())
-        part = _search(columns, index, least_score, least_overlap)
+        part = _search(columns, index, least_score, least_overlap, least_whole)
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _search(docs: DataFrame, index: ItemIndex, least_score: float, least_overlap: float) -> DataFrame:
+def _search(docs: DataFrame, index: ItemIndex, least_score: float, least_overlap: float, least_whole: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,13 +214,19 @@ def _search(docs: DataFrame, index: ItemIndex, least_score: float, least_overlap
                         best[doc, item] = max(best.get((doc, item), 0.0), score)
                 runs: dict[tuple[int, int], set[tuple[str, ...]]] = {}
                 rows = []
+
+                def share(doc: int, own: set[tuple[str, ...]]) -> float | None:
+                    """The share of an item's runs of words that occur in the document."""
+                    if not own:
+                        return None
+                    n = len(next(iter(own)))
+                    if (doc, n) not in runs:
+                        runs[doc, n] = {tuple(words[doc][i : i + n]) for i in range(len(words[doc]) - n + 1)}
+                    return len(own & runs[doc, n]) / len(own)
+
                 for (doc, item), score in best.items():
-                    question, answer = index.questions[item], index.answers[item]
-                    for n in {len(next(iter(x))) for x in (question, answer) if x} | {RUN_WORDS}:
-                        if (doc, n) not in runs:
-                            runs[doc, n] = {tuple(words[doc][i : i + n]) for i in range(len(words[doc]) - n + 1)}
-                    shares = [sum(r in runs[doc, len(r)] for r in x) / len(x) if x else None for x in (question, answer)]
-                    if all(s is None or s >= least_overlap for s in shares):
+                    shares = [share(doc, index.questions[item]), share(doc, index.answers[item])]
+                    if all(x is None or x >= least_overlap for x in shares) or share(doc, word_runs(words_of(index.texts[item]))) >= least_whole:
                         rows.append((ids[doc], index.item_ids[item], score, *shares))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()))],
