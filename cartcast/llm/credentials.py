@@ -3,7 +3,8 @@
 Three rules find secrets that show by themselves: assigned values, access key ids and
 long hexadecimal strings. A long mixed string alone is weak evidence. It is reported as
 ``linked`` if an access key id lies within its scope, or both a named account and the
-address of a service do. This interval join is a sweep over a document's parts in order
+address of a service do; the user part of an address is an account and may hold the weak
+string. This interval join is a sweep over a document's parts in order
 of position: each weak string sees the nearest part of each kind on either side, so no
 pairs are formed. Everything runs as column expressions.
 """
@@ -18,9 +19,13 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 # Runs shorter than the least length cannot match anywhere inside, so they are never tried.
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-WEAK = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
-ACCOUNT = r"""(?i:client_?id|user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
-ENDPOINT = r"""(?i:https?|ftp|s3|jdbc:[a-z]{2,12}|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]{4,}"""
+# The part "user:password" or "token" before the @ of an address; a port is not a password.
+# Bounded, so that a long text without an @ is not read again from every address.
+USER_PART = r"""(?:[^\s"'<>/@:]{0,2000}+:(?!\d{1,5}/)[^\s"'<>@]{1,2000}+|[^\s"'<>/@:]{1,2000}+)(?=@)"""
+USER_END = r"""(?<![\s"'<>@])@(?<=://[^\s"'<>/@:]{0,2000}(?::(?!\d{1,5}/)[^\s"'<>@]{1,2000})?@)"""
+WEAK = r"(?:(?<=://)|(?<![A-Za-z0-9+/_-])(?<!:(?=//)))(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
+ACCOUNT = r"""(?i:client_?id|user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""" + rf"""|(?<=://)(?={USER_PART})[^\s"'<>/@:]+(?=:)|{USER_END}"""
+ENDPOINT = rf"""(?i:https?|ftp|s3|jdbc:[a-z]{{2,12}}|postgres|mysql|mongodb|redis|amqp)://(?:(?={USER_PART})|[^\s"'<>]{{4,}})|{USER_END}[^\s"'<>]+"""
 KINDS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "linked": WEAK, "account": ACCOUNT, "endpoint": ENDPOINT}
 RULES = ("assign", "access", "hex")
 REPORTED = (*RULES, "linked")
