@@ -1,7 +1,8 @@
 """Toxicity scores of documents, after undoing disguised spelling.
 
 A disguised word (``1d10t``, ``i.d.i.o.t``, ``idiooot``) is seen as the output of a noisy
-channel: each sign may stand for a letter, separate two letters or repeat the one before.
+channel: each sign may stand for a letter, separate two letters or words, or repeat the
+one before.
 Viterbi decoding picks the path through this lattice that a character model, counted over
 all documents, finds likeliest. Restored words are then scored by how often their
 beginnings occur in toxic rather than other labelled documents.
@@ -27,10 +28,9 @@ from cartcast.llm.common import text_slices
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 EDGES = "\"'`.,;:?!#%&*()[]{}<>=~^_-/\\"
 SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .\-_*]){3,}[^\W_](?!\w)")
-DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]|[\W\d_].*[^\W\d_]|(.)\1\1", re.DOTALL)
+LETTER, NO_LETTER, STRETCHED = re.compile(r"[^\W\d_]"), re.compile(r"[\W\d_]"), re.compile(r"(.)\1\1", re.DOTALL)
 SIGNS = 28
 OTHER = SIGNS - 1
-LONGEST = 32
 FEATURE_BITS = 20
 CACHED_WORDS = 200_000
 
@@ -63,24 +63,32 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a lower-cased word; a plain word stays as it is."""
-    if len(word) > LONGEST or not DISGUISED.search(word):
-        return word
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+def restore(word: str, model: np.ndarray) -> list[str]:
+    """The likeliest plain words for a lower-cased one; a plain word stays as it is."""
+    if not (LETTER.search(word) and NO_LETTER.search(word) or STRETCHED.search(word)):
+        return [word]
+    # A path is its last sign and the path before it, so that long words take linear time.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     before = ""
     for sign in word:
-        ahead: dict[tuple[int, int], tuple[float, str]] = {}
-        letters = sign if sign.isalpha() else STANDS_FOR.get(sign, "")
-        for (a, b), (score, text) in paths.items():
-            options = [((b, k), score + model[a, b, k], text + x) for x in letters for k in [ord(x) - 96 if "a" <= x <= "z" else OTHER]]
+        ahead: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        letters = [(x, ord(x) - 96 if "a" <= x <= "z" else OTHER) for x in (sign if sign.isalpha() else STANDS_FOR.get(sign, ""))]
+        for (a, b), (score, path) in paths.items():
+            options = [((b, k), score + model[a, b, k], (path, x)) for x, k in letters]
             if sign == before or not sign.isalnum() or not letters:
-                options.append(((a, b), score - 3.0, text))
+                options.append(((a, b), score - 3.0, path))
+            if b and not sign.isalnum():
+                options.append(((0, 0), score + model[a, b, 0], (path, " ")))
             for state, value, found in options:
                 if state not in ahead or value > ahead[state][0]:
                     ahead[state] = (value, found)
         paths, before = ahead or paths, sign
-    return max(((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items()))[1]
+    path = max(((score + model[a, b, 0], path) for (a, b), (score, path) in paths.items()), key=lambda p: p[0])[1]
+    signs = []
+    while path:
+        path, sign = path
+        signs.append(sign)
+    return "".join(reversed(signs)).split(" ")
 
 
 def words_of(text: str) -> list[str]:
@@ -90,9 +98,8 @@ def words_of(text: str) -> list[str]:
 
 
 def features(word: str, model: np.ndarray) -> list[int]:
-    """Hashed beginnings of the restored word, and the whole of it."""
-    plain = restore(word.strip(EDGES), model)
-    kept = {plain + "$", *(plain[:n] for n in (4, 5, 6) if len(plain) >= n)}
+    """Hashed beginnings of the restored words, and the whole of each."""
+    kept = {x for plain in restore(word.strip(EDGES), model) for x in (plain + "$", *(plain[:n] for n in (4, 5, 6) if len(plain) >= n))}
     return [zlib.crc32(x.encode()) >> (32 - FEATURE_BITS) for x in kept if len(x) > 3]
 
 
