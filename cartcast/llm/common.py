@@ -3,6 +3,7 @@ byte-bounded slices of Arrow batches."""
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -60,10 +61,19 @@ def unused_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on after a task."""
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except (AttributeError, OSError):  # not every C library can
+        return
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of ``batch`` whose texts hold at most ``max_bytes``, or one row.
 
-    Workers live on after a job, so what Arrow has freed goes back to the system.
+    Workers live on after a job, so what is freed goes back to the system.
     """
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(size, dtype=np.int64)
@@ -73,7 +83,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SL
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
         yield batch.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def fold(doc_id: Column, parts: int) -> Column:

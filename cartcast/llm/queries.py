@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import credentials, decontamination, language_id, personal_data, shingle_join, source_mix, token_counts, token_files, toxicity, vector_search
+from cartcast.llm import credentials, decontamination, language_id, packing, personal_data, shingle_join, source_mix, token_counts, token_files, toxicity, vector_search
 from cartcast.llm.common import fold, read_table, tokenizer_file
 from cartcast.session import new_output_dir
 
@@ -73,3 +73,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(docs, fold(F.col("doc_id"), 3) != 1, tokenizer_file("piece_bpe_32k.model"))
     found = language_id.identify(docs, model)
     return found.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training windows of 4,096 tokens."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_TEXT)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

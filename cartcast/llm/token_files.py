@@ -12,20 +12,17 @@ files hold the coded documents in ascending doc_id order, each with its position
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.common import batch_rows, text_slices
+from cartcast.llm.word_encoder import load_encoder
 
 SCALE_BITS = 20
 LANES = 8
@@ -34,105 +31,9 @@ TOGETHER = 512
 STATE_LOW = np.uint64(1 << 31)
 LOW_WORD = np.uint64(0xFFFFFFFF)
 HEADER = np.dtype([("n_ids", "<u4"), ("n_words", "<u4"), ("crc32", "<u4"), ("states", "<u8", LANES)])
-CACHED_WORDS = 200_000
-ENCODED_BYTES = 2 << 20
 ENCODED_ROWS = 2000
 CODED_BYTES = 4 << 20
 
-WHITE_SPACE = " \n\t\r"
-SPACE_RUN = re.compile(r" (?<=\s )")
-
-
-class Encoder:
-    """Encodes whole texts, running the tokenizer once for each distinct word.
-
-    Texts are parted before single spaces that follow something else than white space.
-    The tokenizer's own split has a boundary there, so the parts' ids are the text's.
-    """
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        special = {t.content: len(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()}
-        size = self.tokenizer.get_vocab_size()
-        # A byte-level vocabulary writes each byte as one character.
-        self.n_bytes = np.array([special.get(t, len(t)) for t in map(self.tokenizer.id_to_token, range(size))], dtype=np.int64)
-        # Known words, each with a space before it: word i has size[i] of the ids in pool.
-        self.words = pa.array([], pa.large_string())
-        self.size = np.zeros(0, dtype=np.int64)
-        self.pool = np.zeros(0, dtype="<u4")
-        self.uses = np.zeros(0, dtype=np.int64)
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _forget(self) -> None:
-        """Keep the half of CACHED_WORDS that was used most."""
-        keep = np.zeros(len(self.words), dtype=bool)
-        keep[np.argsort(-self.uses, kind="stable")[: CACHED_WORDS // 2]] = True
-        self.pool = self.pool[np.repeat(keep, self.size)]
-        self.words, self.size, self.uses = self.words.filter(pa.array(keep)), self.size[keep], self.uses[keep]
-
-    def _learn(self, words: pa.Array) -> None:
-        """Add words that are not known yet; all are encoded as one text."""
-        ids = self._ids([" " + " ".join(words.to_pylist())])[0]
-        text_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
-        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), text_ends) + 1
-        self.words = pa.concat_arrays([self.words, words])
-        self.size = np.concatenate([self.size, np.diff(ends, prepend=0)])
-        self.pool = np.concatenate([self.pool, ids])
-        self.uses = np.concatenate([self.uses, np.zeros(len(words), dtype=np.int64)])
-
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among the known ones, after learning the new ones."""
-        found = pc.index_in(words, value_set=self.words)
-        if not found.null_count:
-            return found.to_numpy()
-        new, n_known = words.filter(found.is_null()), len(self.words)
-        coded = new.dictionary_encode()
-        self._learn(coded.dictionary)
-        places = found.fill_null(0).to_numpy().copy()
-        places[found.is_null().to_numpy(zero_copy_only=False)] = n_known + coded.indices.to_numpy()
-        return places
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Per text its ids as little-endian unsigned 32-bit integers."""
-        if len(self.words) > CACHED_WORDS:
-            self._forget()
-        bodies = [t.rstrip(WHITE_SPACE) for t in texts]
-        whole = [SPACE_RUN.search(b) is not None or b[-1:].isspace() for b in bodies]
-        heads = [(t, "") if w else b.partition(" ")[::2] for t, b, w in zip(texts, bodies, whole)]
-        spaced = [not w and len(h) < len(b) for (h, _), b, w in zip(heads, bodies, whole)]
-        parts = pc.split_pattern(pa.array([rest if s else None for (_, rest), s in zip(heads, spaced)], pa.large_string()), " ")
-        first = self._ids([h for h, _ in heads])
-        tails = self._ids(["" if w else t[len(b) :] for t, b, w in zip(texts, bodies, whole)])
-        places = self._look_up(parts.flatten())
-        self.uses += np.bincount(places, minlength=len(self.words))
-
-        # Pieces are the known words, then each text's first word, then each text's tail.
-        # In a text, the words follow its first word and precede its tail.
-        n, known, text = len(texts), len(self.words), np.arange(len(texts))
-        n_words = pc.fill_null(pc.list_value_length(parts), 0).to_numpy()
-        size = np.concatenate([self.size, [len(x) for x in first], [len(x) for x in tails]]).astype(np.int64)
-        begin, pool = np.cumsum(size) - size, np.concatenate([self.pool, *first, *tails])
-        last = np.cumsum(n_words + 2) - 1
-        order = np.empty(len(places) + 2 * n, dtype=np.int64)
-        order[np.arange(len(places)) + np.repeat(2 * text + 1, n_words)] = places
-        order[last - n_words - 1] = known + text
-        order[last] = known + n + text
-        sizes = size[order]
-        ends = np.cumsum(sizes)
-        ids = pool[np.repeat(begin[order] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
-        stops = (4 * ends[last]).tolist()
-        return [ids[a:b] for a, b in zip([0, *stops], stops)]
-
-
-@lru_cache(maxsize=2)
-def load_encoder(path: str) -> Encoder:
-    return Encoder(path)
-
 
 @dataclass
 class Frequencies:
@@ -269,8 +170,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = load_encoder(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for part in text_slices(batch, max_bytes=ENCODED_BYTES):
-                ids = [x + end for x in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
+            for part in text_slices(batch):
+                ids = [x + end for x in encoder.encode(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     columns = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
