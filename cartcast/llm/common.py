@@ -61,6 +61,28 @@ def unused_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def finite_vector(name: str) -> tuple[Column, Column]:
+    """The vector column ``name`` as doubles, and whether it has no null, NaN or infinite component."""
+    vector = F.col(name).cast("array<double>")
+    return vector, F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
+def cell_sums(partial: DataFrame, shape: tuple[int, ...], kind: str = "long") -> np.ndarray:
+    """The sum over all rows (cell, value) of ``partial`` as an array of ``shape``.
+
+    Tasks emit one row per cell, so what reaches the driver has the size of the array.
+    """
+    rows = partial.groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+    out = np.zeros(int(np.prod(shape)), dtype=np.int64 if kind == "long" else np.float64)
+    out[rows["cell"].to_numpy(dtype=np.int64)] = rows["value"].to_numpy()
+    return out.reshape(shape)
+
+
+def cell_batch(values: np.ndarray) -> pa.RecordBatch:
+    """An array as the rows that :func:`cell_sums` adds up."""
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(values.size, dtype=np.int32)), pa.array(values.reshape(-1))], names=["cell", "value"])
+
+
 def release_memory() -> None:
     """Give freed memory back to the system: Python workers live on after a task."""
     pa.default_memory_pool().release_unused()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import credentials, decontamination, language_id, packing, personal_data, shingle_join, source_mix, token_counts, token_files, toxicity, vector_search
+from cartcast.llm import clustering, credentials, decontamination, language_id, packing, personal_data, shingle_join, source_mix, token_counts, token_files, toxicity, vector_search, whitening
 from cartcast.llm.common import fold, read_table, tokenizer_file
 from cartcast.session import new_output_dir
 
@@ -79,3 +79,19 @@ def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training windows of 4,096 tokens."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_TEXT)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the vectors with 64 components, after five rounds."""
+    clustered, centroids = clustering.cluster_vectors(read_table(spark, folder, "embeddings"))
+    return clustering.with_inertia(clustered, centroids)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors along their 32 leading components, with unit variance."""
+    whitened, fit = whitening.whiten(read_table(spark, folder, "embeddings"))
+    if fit is None:
+        return whitened.selectExpr("vec_id", "component", "0L n", "deviation", "whitened", "0D explained", "0D identity_error")
+    shares = F.lit((fit.variances / fit.total_variance).tolist())
+    error = whitening.identity_error(whitened, len(fit.variances))
+    return whitened.select("vec_id", "component", F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened", shares[F.col("component") - 1].alias("explained"), F.lit(error).alias("identity_error"))
