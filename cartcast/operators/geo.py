@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions import BUY, COLLECT, DEFAULT_CUTOFF, count_when, cutoff_hour, hour_index, hour_of, calendar_week_day, prefix
-from cartcast.operators.neighbours import DEFAULT_HOT_DEGREE, neighbour_sum, top_key
+from cartcast.operators.neighbours import neighbour_sum, top_key
 from cartcast.operators.snapshot import on_catalog
 from cartcast.operators.user_features import active_day_columns, user_active_days
 from cartcast.session import checkpoint_dir, path_exists
@@ -235,7 +235,7 @@ def _catalog_edges(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return on_catalog(log.select("user_id", "item_id"), catalog).distinct()
 
 
-def neighbor_geo_vote(log: DataFrame, catalog: DataFrame, levels: int = 4, hot_degree: int = DEFAULT_HOT_DEGREE) -> DataFrame:
+def neighbor_geo_vote(log: DataFrame, catalog: DataFrame, levels: int = 4) -> DataFrame:
     """For never-located users: the commonest prefix per level over all located rows of
     the users sharing a catalog item with them (each neighbour counted once)."""
     checkpoint_dir(log.sparkSession)
@@ -255,7 +255,7 @@ def neighbor_geo_vote(log: DataFrame, catalog: DataFrame, levels: int = 4, hot_d
         .agg(F.sum("n").alias("w"))
         .checkpoint()
     )
-    sums = neighbour_sum(target_items, voter_items, weights, ["level", "geo"], hot_degree)
+    sums = neighbour_sum(target_items, voter_items, weights, ["level", "geo"])
     best = top_key(sums, "geo", ["level"])
     wide = best.groupBy("user_id").agg(*[F.max(F.when(F.col("level") == k, F.col("geo"))).alias(f"geo_{k}") for k in range(1, levels + 1)])
     return targets.join(wide, "user_id", "left")
@@ -308,7 +308,6 @@ def _infer_parts(
     catalog: DataFrame,
     observed: DataFrame,
     inferred: DataFrame | None = None,
-    hot_degree: int = DEFAULT_HOT_DEGREE,
 ) -> tuple[DataFrame, DataFrame]:
     """The threshold-free parts of one inference round.
 
@@ -338,7 +337,7 @@ def _infer_parts(
         .filter(F.col("located") | F.col("_inf").isNotNull())
         .select(F.col("user_id").alias("voter_id"), "item_id")
     )
-    t1 = top_key(neighbour_sum(target_items, tier1_edges, weights, ["home"], hot_degree), "home").checkpoint()
+    t1 = top_key(neighbour_sum(target_items, tier1_edges, weights, ["home"]), "home").checkpoint()
 
     rest = target_items.join(t1.select("user_id"), "user_id", "left_anti")
     catalog_geo = (
@@ -351,7 +350,7 @@ def _infer_parts(
 
     rest3 = rest.join(t2.select("user_id"), "user_id", "left_anti")
     tier3_edges = voting.select(F.col("user_id").alias("voter_id"), "item_id")
-    t3 = top_key(neighbour_sum(rest3, tier3_edges, weights, ["home"], hot_degree), "home")
+    t3 = top_key(neighbour_sum(rest3, tier3_edges, weights, ["home"]), "home")
     answered3 = t3.select("user_id", F.col("home").alias("geo_2"), F.lit(3).alias("tier"), F.col("w").alias("votes"))
     return t1, answered2.unionByName(answered3)
 
@@ -372,7 +371,6 @@ def infer_user_geo(
     observed: DataFrame,
     inferred: DataFrame | None = None,
     threshold: int = 1,
-    hot_degree: int = DEFAULT_HOT_DEGREE,
 ) -> DataFrame:
     """One round of two-character home inference for never-located users.
 
@@ -384,7 +382,7 @@ def infer_user_geo(
     neither exists: every homed user with such a row votes, without threshold.
     ``observed`` holds (user_id, geo_2) of located users, ``inferred`` earlier answers.
     """
-    t1, rest = _infer_parts(engaged, catalog, observed, inferred, hot_degree)
+    t1, rest = _infer_parts(engaged, catalog, observed, inferred)
     return _typed(_tier1_answers(t1, threshold).unionByName(rest))
 
 
@@ -407,7 +405,6 @@ def propagate_user_geo(
     observed: DataFrame,
     rounds: int = PROPAGATION_ROUNDS,
     state_dir: str | None = None,
-    hot_degree: int = DEFAULT_HOT_DEGREE,
 ) -> DataFrame:
     """Home inference repeated at thresholds ``rounds`` down to 1.
 
@@ -440,7 +437,7 @@ def propagate_user_geo(
             break
         threshold = rounds + 1 - r
         if votes is None:
-            t1, rest = _infer_parts(engaged, catalog, observed, answers, hot_degree)
+            t1, rest = _infer_parts(engaged, catalog, observed, answers)
             votes = t1
             found = _typed(_tier1_answers(t1, threshold).unionByName(rest))
         else:
