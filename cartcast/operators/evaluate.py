@@ -7,11 +7,14 @@ the truth is the distinct bought pairs of the label day.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions import BUY, count_when
 from cartcast.operators.snapshot import label_rows, on_catalog
+from cartcast.session import checkpoint_dir
 
 PAIR = ["user_id", "item_id"]
 
@@ -52,6 +55,65 @@ def top_k(scored: DataFrame, k: int, score_col: str = "score") -> DataFrame:
     return best_rows(scored, k, score_col).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+@dataclass
+class GlobalOrder:
+    """Rows in a global order: a stored table with their ``place``, and how many rows each
+    range of the order holds. Places grow with the order and start anew in each range."""
+
+    rows: DataFrame
+    sizes: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: list[F.Column]) -> GlobalOrder:
+        """Ranges are sorted side by side, so no task sees more rows than its range has."""
+        spark = rows.sparkSession
+        checkpoint_dir(spark)
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        placed = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+        return cls(placed, {r["range"]: r["count"] for r in placed.groupBy(cls.range_of().alias("range")).count().collect()})
+
+    @staticmethod
+    def range_of() -> F.Column:
+        return F.shiftright("place", 33)
+
+    def first(self, k: int) -> DataFrame:
+        """The first ``k`` rows."""
+        for number, size in sorted(self.sizes.items()):
+            if k <= size:
+                return self.rows.filter(F.col("place") < F.lit((number << 33) + k)).drop("place")
+            k -= size
+        return self.rows.drop("place")
+
+
+def threshold_curve(scored: DataFrame, truth: DataFrame) -> DataFrame:
+    """Precision, recall and F-measure at every distinct score, as the least score kept.
+
+    ``scored`` has one row per pair. Pairs are counted per score first; running totals then
+    add up within ranges of scores, onto the totals of the ranges before.
+    """
+    spark = scored.sparkSession
+    bought = truth.select(*PAIR).distinct().withColumn("bought", F.lit(True))
+    counts = scored.join(bought, PAIR, "left").groupBy(F.col("score").alias("threshold")).agg(F.count(F.lit(1)).alias("n"), count_when(F.col("bought")).alias("good"))
+    ordered = GlobalOrder.of(counts, [F.col("threshold").desc()]).rows.withColumn("range", GlobalOrder.range_of())
+    totals = ordered.groupBy("range").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).orderBy("range").collect()  # one row per range
+    before = [(r["range"], sum(t["n"] for t in totals[:i]), sum(t["good"] for t in totals[:i])) for i, r in enumerate(totals)]
+    offsets = spark.createDataFrame(before, "range long, n_before long, good_before long")
+    so_far = Window.partitionBy("range").orderBy("place")
+    running = ordered.join(F.broadcast(offsets), "range").select(
+        "threshold",
+        (F.col("n_before") + F.sum("n").over(so_far)).alias("predicted"),
+        (F.col("good_before") + F.sum("good").over(so_far)).alias("hits"),
+        F.lit(bought.count()).cast("long").alias("truth"),
+    )
+    return with_rates(running)
+
+
+def is_repurchase(pairs: DataFrame, pair_counts: DataFrame, user_recency: DataFrame, recent_buy_h: int = 10) -> DataFrame:
+    """``pairs`` with ``repurchase``: whether :func:`repurchase_filter` would drop the pair."""
+    keep = repurchase_filter(pairs.select(*PAIR), pair_counts, user_recency, recent_buy_h).withColumn("_keep", F.lit(True))
+    return pairs.join(keep, PAIR, "left").withColumn("repurchase", F.col("_keep").isNull()).drop("_keep")
+
+
 def repurchase_filter(predictions: DataFrame, pair_counts: DataFrame, user_recency: DataFrame, recent_buy_h: int = 10) -> DataFrame:
     """Drop pairs already bought and users with a buy less than ``recent_buy_h`` hours ago.
 

@@ -175,6 +175,15 @@ def score_summary(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF
     return evaluate.score_summary(scored, truth_set(spark, folder, cutoff))
 
 
+def score_threshold_curve(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, hours: int = 72) -> DataFrame:
+    """How precision and recall of the fixed-score predictions change with the least score
+    that is kept, to choose how many pairs to predict."""
+    counts = pair_features.pair_counts_recency(_catalog_aged(spark, folder, cutoff))
+    scored = counts.filter(counts.last_click < hours).select("user_id", "item_id", evaluate.placeholder_score(counts).alias("score"))
+    kept = evaluate.repurchase_filter(scored, counts, user_features.user_recency(_aged(spark, folder, cutoff)))
+    return evaluate.threshold_curve(kept, truth_set(spark, folder, cutoff))
+
+
 def user_breadth(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     return user_features.user_breadth(_aged(spark, folder, cutoff))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions import DEFAULT_CUTOFF, TRAIN_CUTOFF
-from cartcast.operators import evaluate, models, training, user_features
+from cartcast.operators import evaluate, joint_models, models, training, user_features
 from cartcast.plans import datasets
 from cartcast.plans.datasets import Snapshot
 from cartcast.session import checkpoint_dir, new_output_dir
@@ -98,14 +98,25 @@ def predict_top_k(inputs: ModelInputs, scored: DataFrame, k: int = 1400, candida
     return evaluate.repurchase_filter(best, counts, recency).select(*PAIR, "score")
 
 
-MODEL_GRID: list[tuple[str, str, Callable[[DataFrame], models.Scorer]]] = (
-    [("logistic", "C=1", lambda t: models.logistic_scorer(t, 1.0))]
-    + [("forest_regress", "trees=100,depth=2", lambda t: models.forest_regressor_scorer(t))]
-    + [("gbt_classify", "trees=500", lambda t: models.gbt_classifier_scorer(t, rounds=500))]
-    + [("ridge", f"alpha={a}", (lambda a: lambda t: models.ridge_scorer(t, a))(a)) for a in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 2.0)]
-    + [("lasso", f"alpha={a}", (lambda a: lambda t: models.lasso_scorer(t, a))(a)) for a in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 2.0)]
-    + [("adaboost_regress", f"rate={r}", (lambda r: lambda t: models.adaboost_regressor_scorer(t, rate=r))(r)) for r in (0.05, 0.01)]
-)
+MODEL_GRID: list[tuple[str, str, Callable[[DataFrame], models.Scorer]]] = [
+    ("logistic", "C=1", lambda t: models.logistic_scorer(t, 1.0)),
+    ("forest_regress", "trees=100,depth=2", lambda t: models.forest_regressor_scorer(t)),
+]
+PENALTIES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 2.0]
+BOOSTING_RATES = [0.05, 0.01]
+
+
+def fit_together(train: joint_models.JointTraining, trees: int = 500, rounds: int = 50) -> tuple[list[joint_models.Scores], list[tuple[str, str]]]:
+    """The sweep's boosted, AdaBoost and linear models for all ratios, and their settings
+    in the order of the scores (each setting once for every ratio)."""
+    products = train.products()
+    scores = [
+        joint_models.boosted_classifiers(train, products, trees),
+        joint_models.adaboost_regressors(train, BOOSTING_RATES, rounds),
+        joint_models.linear_models(products, PENALTIES, PENALTIES),
+    ]
+    settings = [("gbt_classify", f"trees={trees}"), *(("adaboost_regress", f"rate={r}") for r in BOOSTING_RATES)]
+    return scores, settings + [(kind, f"alpha={a}") for kind in ("ridge", "lasso") for a in PENALTIES]
 
 
 def model_sweep(
@@ -115,19 +126,21 @@ def model_sweep(
     grid=None,
     k: int = 1400,
     parallel_fits: int = 8,
+    together: Callable = fit_together,
 ) -> DataFrame:
     """Metrics of each (model, setting, ratio) on the next day's purchases.
 
     Models train on the written matrices of :func:`datasets.ratio_training_sets`. The
-    candidates of the later day are stored once with their features, whether a prediction
-    may keep them and whether they were bought, so a fit is evaluated in one pass over
-    them. Fits are independent: up to ``parallel_fits`` are submitted at once from driver
-    threads, the longest first, and Spark schedules their jobs side by side.
+    boosted, AdaBoost and linear models are fitted side by side for all ratios by
+    ``together``, over rows that are held once; the models of ``grid`` one by one, up to
+    ``parallel_fits`` at a time. The candidates of the later day are stored once with
+    their features, whether a prediction may keep them and whether they were bought.
     """
     out = new_output_dir(spark, "model_sweep")
     datasets.ratio_training_sets(spark, folder, ratios=ratios, out_dir=out)
     sets = spark.read.parquet(os.path.join(out, "sets"))
-    matrix = models.with_features(sets, [c for c in sets.columns if "__" in c]).select(*PAIR, "features", "label", "ratio")
+    names = [c for c in sets.columns if "__" in c]
+    matrix = models.with_features(sets, names).select(*PAIR, "features", "label", "ratio")
     train = {r: models.in_few_parts(matrix.filter(F.col("ratio") == r).select("features", "label")) for r in ratios}
 
     snap = Snapshot(spark, folder, DEFAULT_CUTOFF)
@@ -136,57 +149,99 @@ def model_sweep(
     kept = evaluate.repurchase_filter(candidates, counts, user_features.user_recency(snap.aged)).withColumn("kept", F.lit(True))
     truth = snap.truth().checkpoint()
     rows = models.in_few_parts(
-        matrix.filter(F.col("ratio") == 0)
-        .select(*PAIR, "features")
+        sets.filter(F.col("ratio") == 0)
+        .select(*PAIR, *names)
         .join(candidates, PAIR, "left_semi")
         .join(kept, PAIR, "left")
         .join(truth.withColumn("bought", F.lit(True)), PAIR, "left")
     )
 
-    def run(task) -> tuple:
-        ratio, (model, setting, fit) = task
-        best = evaluate.best_rows(fit(train[ratio])(rows).select(*PAIR, "kept", "bought", "score"), k)
+    def measure(scored: DataFrame, setting: tuple[str, str], ratio: int) -> tuple:
+        best = evaluate.best_rows(scored.select(*PAIR, "kept", "bought", "score"), k)
         m = best.agg(F.count_if("kept").alias("predicted"), F.count_if(F.col("kept") & F.col("bought")).alias("hits")).first()
-        return (model, setting, int(ratio), m["predicted"], m["hits"])
+        return (*setting, int(ratio), m["predicted"], m["hits"])
 
-    slow = {"gbt_classify": 0, "adaboost_regress": 1}
-    tasks = sorted(((r, entry) for r in ratios for entry in (grid or MODEL_GRID)), key=lambda t: slow.get(t[1][0], 2))
+    vectors = models.with_features(rows, names).select(*PAIR, "kept", "bought", "features")
+    tasks = [(r, entry) for entry in (MODEL_GRID if grid is None else grid) for r in ratios]
     with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-        found = list(pool.map(run, tasks))
+        alone = [pool.submit(lambda r, e: measure(e[2](train[r])(vectors), e[:2], r), r, e) for r, e in tasks]
+        nested = sets.filter(F.col("ratio") > 0).groupBy(*PAIR).agg(F.min("ratio").alias("ratio"))
+        largest = models.in_few_parts(sets.filter(F.col("ratio") == max(ratios)).drop("ratio").join(nested, PAIR))
+        scores, settings = together(joint_models.JointTraining(largest, names, list(ratios)))
+        scored = joint_models.add_scores(rows, names, scores).checkpoint()
+        order = [(s, r) for s in settings for r in ratios]
+        joint = [pool.submit(lambda i, s, r: measure(scored.withColumn("score", F.col("scores")[i]), s, r), i, s, r) for i, (s, r) in enumerate(order)]
+        found = [f.result() for f in alone + joint]
     measured = spark.createDataFrame(found, "model string, setting string, ratio int, predicted long, hits long")
     return evaluate.with_rates(measured.withColumn("truth", F.lit(truth.count()))).drop("truth")
 
 
 def model_cascade(
-    spark: SparkSession, folder: str, shortlist: int = 100_000, k: int = 1400, out_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    penalties: tuple[float, ...] = (2.0, 1.0, 0.5),
+    shortlist: int = 100_000,
+    trees: int = 100,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Logistic shortlist of recently clicked pairs, then a boosted classifier's top k.
+    """Two-stage predictions, one run per inverse penalty C of the first stage.
 
-    Stage 1 averages logistic models at C = 2, 1 and 0.5 trained at 1:8 and keeps the
-    ``shortlist`` best candidates clicked under 170 hours before the cutoff; stage 2
-    scores them with 100 boosted trees trained at 1:30 and keeps the top ``k`` minus
-    repurchases. The metrics row is written next to the predictions.
+    A run's logistic model, trained at 1:8, scores the pairs clicked under 170 hours before
+    the cutoff and passes on the ``shortlist`` best. Boosted trees trained at 1:30, the
+    same in all runs, score these, and every pair above one half is predicted, minus
+    repurchases. One metrics row per C is written next to the predictions.
     """
     out = out_dir or new_output_dir(spark, "model_cascade")
     inputs = ModelInputs(spark, folder)
     candidates = inputs.score_counts.filter(F.col("last_click") < 170).select(*PAIR)
     rows = inputs.scoring.join(candidates, PAIR, "left_semi").checkpoint()
-    t8 = inputs.train(8)
-    stage1 = [models.logistic_scorer(t8, c) for c in (2.0, 1.0, 0.5)]
-    s1 = inputs.score(stage1[0], rows).withColumnRenamed("score", "s0")
-    for i, scorer in enumerate(stage1[1:], start=1):
-        s1 = s1.join(inputs.score(scorer, rows).withColumnRenamed("score", f"s{i}"), PAIR)
-    s1 = s1.select(*PAIR, ((F.col("s0") + F.col("s1") + F.col("s2")) / F.lit(3.0)).alias("score"))
-    short = evaluate.top_k(s1, shortlist).select(*PAIR)
-    stage2 = models.gbt_classifier_scorer(inputs.train(30), rounds=100)
-    scored = inputs.score(stage2, rows.join(short, PAIR, "left_semi"))
-    best = evaluate.top_k(scored, k)
-    recency = user_features.user_recency(inputs.score_snap.aged)
-    final = evaluate.repurchase_filter(best, inputs.score_counts, recency).select(*PAIR, "score")
-    final.write.mode("overwrite").parquet(os.path.join(out, "predictions"))
-    stored = spark.read.parquet(os.path.join(out, "predictions"))
-    evaluate.precision_recall_f1(stored, inputs.score_snap.truth()).write.mode("overwrite").parquet(os.path.join(out, "metrics"))
-    return stored
+    first, second = inputs.train(8), models.gbt_classifier_scorer(inputs.train(30), rounds=trees)
+    final = inputs.score(second, rows).filter("score > 0.5")
+    final = evaluate.repurchase_filter(final, inputs.score_counts, user_features.user_recency(inputs.score_snap.aged)).checkpoint()
+    truth = inputs.score_snap.truth().checkpoint()
+    for c in penalties:
+        scored = inputs.score(models.logistic_scorer(first, c), rows)
+        order = [F.desc("score"), F.asc("user_id"), F.asc("item_id")]
+        passed = evaluate.GlobalOrder.of(scored, order).first(shortlist).select(*PAIR)
+        run = final.join(passed, PAIR, "left_semi").select(*PAIR, "score")
+        run.write.parquet(os.path.join(out, "predictions", f"c={c}"))
+        measured = evaluate.precision_recall_f1(spark.read.schema(run.schema).parquet(os.path.join(out, "predictions", f"c={c}")), truth)
+        measured.write.parquet(os.path.join(out, "metrics", f"c={c}"))
+    found = spark.read.schema("user_id long, item_id long, score double, c double").parquet(os.path.join(out, "predictions"))
+    return found.select("c", *PAIR, "score")
+
+
+CLASSIFIERS: dict[str, Callable[[DataFrame], models.Scorer]] = {
+    "logistic_score": lambda t: models.logistic_scorer(t, c=1.0),
+    "adaboost_classify": lambda t: models.adaboost_classifier_scorer(t, rounds=100, rate=1.0),
+    "forest_classify": lambda t: models.forest_classifier_scorer(t, trees=20, depth=10),
+    "gbt_classify": lambda t: models.gbt_classifier_scorer(t, rounds=100, depth=3, step=0.1),
+}
+
+
+def class_predictions(spark: SparkSession, folder: str, classifiers: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """Tomorrow's purchases by class: every recently clicked pair with each classifier's
+    class, and whether it is kept as a prediction, which repurchases are not.
+
+    There is no top k. Without both classes among the training pairs nothing is scored.
+    One metrics row per model is written next to the predictions.
+    """
+    out = out_dir or new_output_dir(spark, "class_predictions")
+    inputs = ModelInputs(spark, folder)
+    candidates = evaluate.recent_click_candidates(inputs.score_counts).select(*PAIR)
+    rows = evaluate.is_repurchase(candidates, inputs.score_counts, user_features.user_recency(inputs.score_snap.aged))
+    rows = inputs.scoring.join(rows, PAIR).checkpoint()
+    train, truth = inputs.train(), inputs.score_snap.truth().checkpoint()
+    both = train.select("label").distinct().count() == 2
+    for name, fit in (classifiers or CLASSIFIERS).items():
+        scored = fit(train)(rows) if both else rows.withColumn("score", F.lit(None))
+        path = os.path.join(out, "predictions", f"model={name}")
+        scored.select(*PAIR, F.col("score").cast("double").alias("score"), "repurchase").write.parquet(path)
+        kept = spark.read.parquet(path).filter("score > 0.5 and not repurchase")
+        evaluate.precision_recall_f1(kept, truth).write.parquet(os.path.join(out, "metrics", f"model={name}"))
+    found = spark.read.schema("user_id long, item_id long, score double, repurchase boolean, model string").parquet(os.path.join(out, "predictions"))
+    buying = F.coalesce(F.col("score") > 0.5, F.lit(False))
+    return found.select("model", *PAIR, "score", buying.cast("int").alias("predicted_class"), "repurchase", (buying & ~F.col("repurchase")).alias("kept"))
 
 
 def forward_select(

@@ -17,8 +17,11 @@ def test_sweep_measures_every_setting_and_ratio(spark, sf0001):
         ("logistic", "C=1", lambda t: models.logistic_scorer(t, 1.0)),
         ("adaboost_regress", "rounds=3", lambda t: models.adaboost_regressor_scorer(t, rounds=3)),
     ]
-    rows = jobs.model_sweep(spark, sf0001, ratios=(2, 4), grid=grid, k=50).collect()
-    assert {(r.model, r.ratio) for r in rows} == {(m, n) for m, _, _ in grid for n in (2, 4)}
+    few = lambda train: jobs.fit_together(train, trees=4, rounds=3)
+    rows = jobs.model_sweep(spark, sf0001, ratios=(2, 4), grid=grid, k=50, together=few).collect()
+    together = {("gbt_classify", "trees=4"), ("adaboost_regress", "rate=0.05"), ("adaboost_regress", "rate=0.01")}
+    together |= {(kind, f"alpha={a}") for kind in ("ridge", "lasso") for a in jobs.PENALTIES}
+    assert sorted((r.model, r.setting, r.ratio) for r in rows) == sorted((*s, n) for s in [*together, *(g[:2] for g in grid)] for n in (2, 4))
     for r in rows:
         assert 0 <= r.hits <= r.predicted <= 50
         assert r.precision == pytest.approx(r.hits / (r.predicted + 0.00001))
