@@ -60,6 +60,6 @@ def incremental_log_merge(spark: SparkSession, folder: str, out_dir: str | None
     """The behaviour table after upserting every landing day's batch of the log by seq."""
     out = out_dir or new_output_dir(spark, "incremental_log_merge")
     log = read_log(prepare(spark), folder)
-    return ingest.merge_landed_batches(log, os.path.join(out, "table"), os.path.join(out, "progress"))
+    return ingest.merge_landed_batches(log, os.path.join(out, "table"))
 
 

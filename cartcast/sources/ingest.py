@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartcast.session import checkpoint_dir, path_exists
+from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.tables import LOG_SCHEMA
 
 # The header line of a delivered behaviour file, and its six fields in order.
@@ -178,14 +178,24 @@ CSV_NULL = "\\N"
 CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _replace_in_strings(table: DataFrame, pattern: str, by: str) -> DataFrame:
+    strings = {f.name for f in table.schema if isinstance(f.dataType, T.StringType)}
+    return table.select(*[F.regexp_replace(F.col(f"`{c}`"), pattern, by).alias(c) if c in strings else F.col(f"`{c}`") for c in table.columns])
+
+
 def export_csv(table: DataFrame, path: str) -> None:
-    """Write ``table`` as a CSV folder with a header line, replacing earlier output."""
+    """Write ``table`` as a CSV folder with a header line, replacing earlier output.
+
+    A text that reads like the mark for null gets one more backslash in front.
+    """
+    table = _replace_in_strings(table, r"^(\\+N)$", r"\\$1")
     table.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its schema; null comes back as null."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    table = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    return _replace_in_strings(table, r"^\\(\\+N)$", "$1")
 
 
 # Daily partitions and keyed upserts ------------------------------------------------
@@ -200,62 +210,33 @@ def write_daily_partitions(events: DataFrame, path: str, date_col: str = "event_
     events.hint("rebalance", F.col(date_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
 
 
-def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], part_col: str, schema: T.StructType) -> None:
-    """Upsert ``batch`` into the table at ``path`` by ``keys``, partition by partition.
-
-    Each key maps to exactly one value of ``part_col``, so only the partitions the batch
-    touches are read, merged (stored rows whose key is in the batch are replaced) and
-    rewritten with dynamic partition overwrite; all other partitions stay as they are.
-    Reapplying the same batch leaves the table unchanged. The merged partitions are
-    checkpointed first so the write never reads the files it replaces.
-    """
-    spark = batch.sparkSession
-    cols = schema.fieldNames()
-    batch = batch.select(*cols)
-    if path_exists(spark, path):
-        touched = batch.select(part_col).distinct()
-        stored = spark.read.schema(schema).parquet(path).join(touched, part_col, "left_semi")
-        checkpoint_dir(spark)
-        merged = stored.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch).checkpoint()
-    else:
-        merged = batch
-    write_daily_partitions(merged, path, part_col)
-
-
 def log_with_day(log: DataFrame) -> DataFrame:
     """Log rows with ``event_date``, the calendar day of their hour."""
     return log.withColumn("event_date", F.to_date(F.substring("time", 1, 10)))
 
 
-# Rows per seq block of the merged behaviour table; a block is one partition folder.
-SEQ_BLOCK = 1 << 20
-
-MERGED_LOG_SCHEMA = T.StructType(LOG_SCHEMA.fields + [T.StructField("seq_block", T.LongType())])
+def merged_log(spark: SparkSession, path: str) -> KeyedTable:
+    """The behaviour table keyed by ``seq`` that :func:`merge_landed_batches` keeps."""
+    return KeyedTable(spark, path, LOG_SCHEMA, ["seq"])
 
 
-def merge_landed_batches(log: DataFrame, table_path: str, progress_path: str, block: int = SEQ_BLOCK) -> DataFrame:
+def merge_landed_batches(log: DataFrame, path: str) -> DataFrame:
     """Upsert the log into a table keyed by ``seq``, one landing day at a time.
 
     A batch is the rows landed on one calendar day of ``loaded_at``; batches are applied
-    in date order. The table is partitioned by ``seq`` block, so a batch (a run of
-    consecutive seqs) reads and rewrites only its few blocks, and a seq always lands in
-    the same block whatever its other values. After each batch its date is appended
-    to ``progress_path``; a restart resumes at the last applied batch, and applying a
-    batch again changes nothing. Returns the merged table.
+    in date order. The table records each batch's date with its rows, so a restart resumes
+    at the last applied batch, and applying a batch again changes nothing. Returns the
+    merged table.
     """
     spark = log.sparkSession
+    table = merged_log(spark, path)
     day = F.to_date(F.col("loaded_at"))
     days = [r["d"] for r in log.select(day.alias("d")).distinct().orderBy("d").collect()]
-    applied = []
-    if path_exists(spark, progress_path):
-        applied = sorted(r["batch_date"] for r in spark.read.parquet(progress_path).select("batch_date").distinct().collect())
-    resume = applied[-1] if applied else None
+    resume = max((label for label in table.labels() if label), default="")
     for d in days:
-        if resume is not None and d < resume:
+        if str(d) < resume:
             continue
         start = F.lit(d).cast("timestamp_ntz")
         batch = log.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.expr("INTERVAL 1 DAY")))
-        batch = batch.withColumn("seq_block", F.floor(F.col("seq") / F.lit(block)).cast("long"))
-        upsert_partitions(batch, table_path, ["seq"], "seq_block", MERGED_LOG_SCHEMA)
-        spark.createDataFrame([(d,)], "batch_date date").write.mode("append").parquet(progress_path)
-    return spark.read.schema(MERGED_LOG_SCHEMA).parquet(table_path).select(*LOG_SCHEMA.fieldNames())
+        table.upsert(batch, str(d))
+    return table.read()

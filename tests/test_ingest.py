@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
+from pyspark.sql import types as T
 
-from cartcast.sources import ingest
+from cartcast.sources import ingest, keyed_table
 
 HEADER = "user_id,item_id,behavior_type,user_geohash,item_category,time"
 
@@ -86,14 +88,48 @@ def test_incremental_merge_is_idempotent(spark, sf0001, tmp_path):
     from cartcast.sources import read_log
 
     log = read_log(spark, sf0001)
-    table, progress = str(tmp_path / "t"), str(tmp_path / "p")
-    merged = ingest.merge_landed_batches(log, table, progress, block=1000)
+    path = str(tmp_path / "t")
+    merged = ingest.merge_landed_batches(log, path)
     assert merged.count() == log.count() == merged.select("seq").distinct().count()
-    again = ingest.merge_landed_batches(log, table, progress, block=1000)
+    again = ingest.merge_landed_batches(log, path)
     assert again.count() == log.count()
-    overlap = log.filter("seq % 3 = 0")
-    ingest.upsert_partitions(
-        overlap.withColumn("seq_block", (overlap.seq / 1000).cast("long")), table, ["seq"], "seq_block", ingest.MERGED_LOG_SCHEMA
-    )
-    assert spark.read.parquet(table).count() == log.count()
-    assert spark.read.parquet(table).drop("seq_block").exceptAll(log).count() == 0
+    ingest.merged_log(spark, path).upsert(log.filter("seq % 3 = 0"))
+    stored = ingest.merged_log(spark, path).read()
+    assert stored.count() == log.count()
+    assert stored.exceptAll(log).count() == 0
+
+
+def test_a_stopped_update_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    """An update counts once its record is written, and can be applied again."""
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType()), T.StructField("gone", T.BooleanType())])
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 3)
+    table = keyed_table.KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], deleted="gone")
+    assert table.read().count() == 0
+
+    def rows(*values):
+        return spark.createDataFrame([(k, v, v == "gone") for k, v in values], schema)
+
+    def stored():
+        again = keyed_table.KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], deleted="gone")
+        return {r.k: r.v for r in again.read().collect()}
+
+    table.upsert(rows((1, "a"), (2, "b")))
+    with monkeypatch.context() as stop:
+        stop.setattr(keyed_table.KeyedTable, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.upsert(rows((1, "lost"), (3, "lost")))
+    assert stored() == {1: "a", 2: "b"}
+    expected = {1: "a", 2: "b"}
+    for k, v in [(2, "gone"), (3, "c"), (2, "back"), (1, "d"), (3, "gone"), (4, "e"), (1, "f"), (1, "f")]:
+        table.upsert(rows((k, v)))
+        expected = {**expected, k: v} if v != "gone" else {i: x for i, x in expected.items() if i != k}
+        assert stored() == expected
+
+
+def test_exports_read_back_unchanged(spark, tmp_path):
+    """Made-up texts that look like the mark for null, or need quotes."""
+    texts = [None, "", "\\N", "\\\\N", "N", "\\", " a ", 'q"\n,', "\\Nx"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, text string")
+    ingest.export_csv(table, str(tmp_path / "csv"))
+    back = ingest.read_csv_export(spark, str(tmp_path / "csv"), table.schema)
+    assert [r.text for r in back.orderBy("i").collect()] == texts
