@@ -182,12 +182,13 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch):
                 texts = part.column("text").to_pylist()
-                words = [words_of(t or "") for t in texts]
+                words = [words_of(t or "") if model.languages else [] for t in texts]
                 if len(cache) > CACHED_WORDS:
                     cache, scores = {}, scores[:0]
                 new = list({w for ws in words for w in ws if w not in cache})
                 cache.update(zip(new, range(len(cache), len(cache) + len(new))))
-                scores = np.vstack([scores, model.word_scores(new)])
+                if new:
+                    scores = np.vstack([scores, model.word_scores(new)])
                 names, best = [], []
                 for text, ws in zip(texts, words):
                     if not model.languages or not text or not any(map(str.isalpha, text)):
