@@ -49,7 +49,7 @@ def _auc(frame: pd.DataFrame) -> float:
     return float((ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg))
 
 
-@pytest.mark.parametrize("name", ["logistic_score", "ridge_score", "lasso_score", "gbt_regress"])
+@pytest.mark.parametrize("name", ["logistic_score", "ridge_score", "lasso_score", "gbt_regress", "forest_classify", "forest_regress", "gbt_classify"])
 def test_scores_rank_next_day_buys(spark, sf001, name):
     scored = getattr(M, name)(spark, sf001)
     truth = M.Snapshot(spark, sf001, M.DEFAULT_CUTOFF).truth().withColumn("label", F.lit(1))
