@@ -55,6 +55,18 @@ def top_k(scored: DataFrame, k: int, score_col: str = "score") -> DataFrame:
     return best_rows(scored, k, score_col).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def top_k_by_group(scored: DataFrame, group: str, k: int, shares: int = 64) -> DataFrame:
+    """The rows of :func:`best_rows` for each value of ``group``.
+
+    A group is first cut to the top k of each of its ``shares`` by hash, so no task ranks a
+    whole group.
+    """
+    order = _ranking("score")
+    share = scored.withColumn("_share", F.pmod(F.xxhash64(*PAIR), F.lit(shares)))
+    first = share.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_share").orderBy(*order))).filter(F.col("_r") <= k)
+    return first.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(*order))).filter(F.col("_r") <= k).drop("_r", "_share")
+
+
 @dataclass
 class GlobalOrder:
     """Rows in a global order: a stored table with their ``place``, and how many rows each

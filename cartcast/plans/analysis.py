@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions import BUY, DEFAULT_CUTOFF
-from cartcast.operators import analysis, snapshot
+from cartcast.operators import analysis, journeys, snapshot
 from cartcast.session import new_output_dir, prepare
 from cartcast.sources import read_catalog, read_log
 
@@ -43,6 +43,10 @@ def user_daily_activity(spark: SparkSession, folder: str, cutoff: str = DEFAULT_
     return analysis.user_daily_activity(snapshot.history(read_log(prepare(spark), folder), cutoff))
 
 
+def purchase_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.purchase_journeys(read_log(prepare(spark), folder))
+
+
 def purchase_decay_curve_run(
     spark: SparkSession, folder: str, cutoffs: tuple[str, ...] = analysis.LAG_CURVE_CUTOFFS, out_dir: str | None = None
 ) -> DataFrame:

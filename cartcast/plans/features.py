@@ -7,11 +7,13 @@ Each job takes a session and the folder holding ``shop_actions.parquet`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartcast.functions import DEFAULT_CUTOFF
-from cartcast.operators import evaluate, item_features, pair_features, snapshot, user_features
-from cartcast.session import prepare
+from cartcast.operators import daily, evaluate, item_features, locations, pair_features, snapshot, user_features
+from cartcast.session import new_output_dir, prepare
 from cartcast.sources import read_catalog, read_log
+from cartcast.sources.ingest import write_daily_partitions
 
 
 def _aged(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -190,3 +192,26 @@ def user_breadth(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF)
 
 def pair_hourly_cumulative(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     return pair_features.pair_hourly_cumulative(_catalog_aged(spark, folder, cutoff))
+
+
+def pair_location_match(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    return locations.pair_location_match(_aged(spark, folder, cutoff), _catalog_aged(spark, folder, cutoff), read_catalog(spark, folder))
+
+
+# Every midnight ----------------------------------------------------------------------
+
+
+def point_in_time_snapshots(
+    spark: SparkSession, folder: str, first: str = "2014-11-19 00", last: str = DEFAULT_CUTOFF, out_dir: str | None = None
+) -> DataFrame:
+    """Labelled pair features at each midnight, from only the events that had landed by then.
+
+    They are what a live model would have seen. Written as one dataset per cutoff.
+    """
+    out = out_dir or new_output_dir(prepare(spark), "point_in_time_snapshots")
+    events = snapshot.on_catalog(read_log(spark, folder), read_catalog(spark, folder))
+    found = daily.daily_pair_features(events, first, last, daily.known_when_landed())
+    found = found.select(daily.midnight_of("day").alias("cutoff"), *[c for c in found.columns if c != "day"])
+    by_day = found.withColumn("day", F.to_date("cutoff"))
+    write_daily_partitions(by_day, out, "day")
+    return spark.read.schema(by_day.schema).parquet(out).select(*found.columns)

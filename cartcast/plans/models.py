@@ -15,11 +15,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions import DEFAULT_CUTOFF, TRAIN_CUTOFF
-from cartcast.operators import evaluate, joint_models, models, training, user_features
+from cartcast.functions import BUY, DEFAULT_CUTOFF, TRAIN_CUTOFF
+from cartcast.operators import daily, evaluate, geo, grouped_models, joint_models, models, snapshot, training, user_features
 from cartcast.plans import datasets
 from cartcast.plans.datasets import Snapshot
-from cartcast.session import checkpoint_dir, new_output_dir
+from cartcast.session import checkpoint_dir, new_output_dir, prepare
+from cartcast.sources import read_catalog, read_log, read_region_rules
 
 PAIR = ["user_id", "item_id"]
 PAIR_FEATURES = ["n_click", "n_collect", "n_cart", "n_buy", "last_click", "last_collect", "last_cart", "last_buy"]
@@ -306,3 +307,59 @@ def purchase_prediction_run(
     stored = spark.read.parquet(os.path.join(out, "predictions"))
     evaluate.precision_recall_f1(stored, inputs_snap.truth()).write.mode("overwrite").parquet(os.path.join(out, "metrics"))
     return stored
+
+
+# Many models at once ------------------------------------------------------------------
+
+
+def region_model_run(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    """A purchase model of its own for each user region, and its scores of the region's pairs.
+
+    Each region trains on all its positive pairs and as many negatives. Regions without
+    either have no model, and their pairs no score.
+    """
+    train, score = (Snapshot(spark, folder, cutoff) for cutoff in (TRAIN_CUTOFF, DEFAULT_CUTOFF))
+    checkpoint_dir(spark)
+    regions = geo.user_region_groups(train.log, geo.user_home_geo(train.log), read_region_rules(spark, folder)).checkpoint()
+    labelled = train.labelled().join(train.pair_counts(), PAIR).join(regions, "user_id").checkpoint()
+    sample = training.negative_sample(labelled, 1, seed, groups=["region"])
+    ranges = grouped_models.feature_ranges(labelled, "region", PAIR_FEATURES)
+    weights = grouped_models.fit_logistic_by_group(sample, ranges, "region", PAIR_FEATURES)
+    rows = score.pair_counts().join(regions, "user_id")
+    return grouped_models.score_by_group(rows, weights, "region", PAIR_FEATURES).select("region", *PAIR, "score")
+
+
+def daily_backtest_run(
+    spark: SparkSession, folder: str, first: str = "2014-11-20 00", last: str = DEFAULT_CUTOFF, k: int = 1400, ratio: float = 4, seed: int = 7
+) -> DataFrame:
+    """How well next-day predictions hold over time: one row of metrics per midnight.
+
+    At each midnight the model trained a day earlier scores the recently clicked pairs; the
+    top ``k`` are predicted, minus repurchases. The features of all midnights come from one
+    pass over the log and all models are fitted together.
+    """
+    log, catalog = read_log(prepare(spark), folder), read_catalog(spark, folder)
+    checkpoint_dir(spark)
+    days = daily.daily_pair_features(snapshot.on_catalog(log, catalog), snapshot.shift_hours(first, -24), last).checkpoint()
+    past = days.filter(F.col("day") < daily.day_number(last)).withColumn("day", F.col("day") + 1)
+    sample = training.negative_sample(past, ratio, seed, groups=["day"])
+    ranges = grouped_models.feature_ranges(past, "day", PAIR_FEATURES)
+    weights = grouped_models.fit_logistic_by_group(sample, ranges, "day", PAIR_FEATURES)
+
+    recent = days.filter((F.col("day") >= daily.day_number(first)) & (F.col("last_click") < 72))
+    scored = grouped_models.score_by_group(recent, weights, "day", PAIR_FEATURES).checkpoint()
+    best = evaluate.top_k_by_group(scored.filter(F.col("score").isNotNull()), "day", k)
+    buyers = daily.buyers_before_midnight(log, hours=10)
+    kept = best.filter("n_buy = 0").join(buyers, ["day", "user_id"], "left_anti")
+
+    truth = snapshot.on_catalog(log.filter(F.col("behavior_type") == BUY), catalog).select(daily.event_day().alias("day"), *PAIR).distinct()
+    counts = [
+        truth.groupBy("day").agg(F.count(F.lit(1)).alias("truth")),
+        scored.groupBy("day").agg(F.count(F.lit(1)).alias("candidates"), F.sum("label").alias("bought_candidates")),
+        kept.groupBy("day").agg(F.count(F.lit(1)).alias("predicted"), F.sum("label").alias("hits")),
+    ]
+    found = spark.range(daily.day_number(first), daily.day_number(last) + 1).select(F.col("id").cast("int").alias("day"))
+    for table in counts:
+        found = found.join(table, "day", "left")
+    names = ["candidates", "truth", "bought_candidates", "predicted", "hits"]
+    return evaluate.with_rates(found.select(daily.midnight_of("day").alias("cutoff"), *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names]))
