@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions import DEFAULT_CUTOFF, TRAIN_CUTOFF
-from cartcast.operators import evaluate, geo, item_features, pair_features, snapshot, training, user_features
+from cartcast.operators import drift, evaluate, geo, item_features, pair_features, snapshot, training, user_features
 from cartcast.session import new_output_dir, prepare
 from cartcast.sources import read_catalog, read_log, read_region_rules
 
@@ -238,3 +238,21 @@ def feature_matrix(
     matrix = training_matrix(spark, folder, cutoff)
     cols = columns or [c for c in matrix.columns if "__" in c]
     return with_features(matrix, cols).select(*PAIR, "features", F.col("label").cast("double").alias("label"))
+
+
+# Tables whose drift is reported besides those of the matrix, under their own keys.
+CATEGORY_TABLES: list[tuple[str, list[str], Callable[[Snapshot], DataFrame]]] = [
+    ("category_funnel", ["item_category"], lambda s: item_features.category_funnel(s.catalog_aged)),
+    ("item_vs_category", ["item_category", "item_id"], lambda s: item_features.item_vs_category(s.catalog_aged)),
+]
+DRIFT_SKIPS = ("pair_hourly_cumulative", "user_breadth", "item_category")
+
+
+def feature_drift_report(spark: SparkSession, folder: str, train: str = TRAIN_CUTOFF, score: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How far each model feature moved between the training and the scoring snapshot.
+
+    A large drift tells that a model fitted on the one no longer suits the other.
+    """
+    tables = [t for t in MATRIX_TABLES if t[0] not in DRIFT_SKIPS] + CATEGORY_TABLES
+    before, after = (_frames(Snapshot(spark, folder, cutoff), tables) for cutoff in (train, score))
+    return drift.feature_drift({name: (before[name], after[name], keys) for name, keys, _ in tables})
