@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartcast.session import checkpoint_dir
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.tables import LOG_SCHEMA
 
@@ -118,11 +119,13 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 def ingest_behavior_files(lines: DataFrame, events_path: str, quarantine_path: str) -> DataFrame:
     """Parse delivered lines; write valid events by event date and the refused lines.
 
-    Both writes overwrite, so a rerun after a stop leaves the same tables. Returns the
-    valid events read back from their table.
+    Lines are parsed once and stored; both tables are written from the stored rows. Both
+    writes overwrite, so a rerun after a stop leaves the same tables. Returns the valid
+    events read back from their table.
     """
     spark = lines.sparkSession
-    parsed = parse_behavior_lines(lines)
+    checkpoint_dir(spark)
+    parsed = parse_behavior_lines(lines).checkpoint()
     quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
     valid_events(parsed).withColumn("event_date", F.to_date("ts")).write.mode("overwrite").partitionBy(
         "event_date"
