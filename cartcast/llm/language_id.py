@@ -19,25 +19,17 @@ from pyspark.sql import functions as F
 from cartcast.llm.common import text_slices
 
 SPACE = "▁"
-WORD_CHARS = 48
-CACHED_WORDS = 400_000
+BATCHED_CHARS = 48  # longer words are scored one by one
+CACHED_CHARS = 4_000_000
 HASH_BITS = 21
 
 
-def words_of(text: str) -> list[str]:
-    """Lower-cased words, long ones cut into parts of at most WORD_CHARS characters."""
-    words = text.lower().split()
-    if max(map(len, words), default=0) > WORD_CHARS:
-        words = [w[i : i + WORD_CHARS] for w in words for i in range(0, len(w), WORD_CHARS)]
-    return words
-
-
 def _mix(a: np.ndarray, length: int) -> np.ndarray:
     a = (a + np.uint64(length)) * np.uint64(0x9E3779B97F4A7C15)
     return a ^ (a >> np.uint64(29))
 
 
-def _windows(codes: np.ndarray, longest: int = WORD_CHARS + 1) -> Iterator[tuple[int, np.ndarray]]:
+def _windows(codes: np.ndarray, longest: int = BATCHED_CHARS + 1) -> Iterator[tuple[int, np.ndarray]]:
     """For l = 1 to ``longest``: hashes of all substrings of l characters, one row per word."""
     rolling = np.zeros(codes.shape, dtype=np.uint64)
     width = codes.shape[1]
@@ -59,7 +51,7 @@ class PieceModel:
     hashes: np.ndarray
     prob: np.ndarray
     unknown: np.ndarray
-    longest: int = WORD_CHARS + 1
+    longest: int = BATCHED_CHARS + 1
     slots: np.ndarray = field(init=False)
     deepest: int = field(init=False)
 
@@ -85,8 +77,10 @@ class PieceModel:
         """Log probability of each word in each language, over all its segmentations."""
         out = np.zeros((len(words), len(self.languages)))
         lengths = np.array([len(w) + 1 for w in words])
-        for low in range(0, int(lengths.max(initial=0)), 4):
-            rows = np.flatnonzero((lengths > low) & (lengths <= low + 4))
+        for i in np.flatnonzero(lengths > BATCHED_CHARS + 1):
+            out[i] = self._forward_long(SPACE + words[i])
+        for low in range(0, BATCHED_CHARS + 1, 4):
+            rows = np.flatnonzero((lengths > low) & (lengths <= min(low + 4, BATCHED_CHARS + 1)))
             for start in range(0, len(rows), 20_000):
                 part = rows[start : start + 20_000]
                 out[part] = self._forward([SPACE + words[i] for i in part], lengths[part])
@@ -117,6 +111,35 @@ class PieceModel:
         return out
 
 
+    def _forward_long(self, word: str) -> np.ndarray:
+        """The same sum for one word of any length, going only where pieces were found."""
+        starts, ends, rows = [], [], []
+        for length, hashes in _windows(_codes([word]), self.longest):
+            found = self.find(hashes)[0]
+            at = np.flatnonzero(found >= 0)
+            starts.append(at)
+            ends.append(at + length)
+            rows.append(found[at])
+            if length == 1:
+                known = found >= 0
+        order = np.argsort(np.concatenate(ends), kind="stable")
+        start, end, row = (np.concatenate(x)[order] for x in (starts, ends, rows))
+        first = np.searchsorted(end, np.arange(len(word) + 2))
+        alpha = np.zeros((len(word) + 1, len(self.languages)))
+        alpha[0] = 1.0
+        scale = np.zeros(len(self.languages))
+        for at in range(1, len(word) + 1):
+            here = slice(first[at], first[at + 1])
+            alpha[at] = (alpha[start[here]] * self.prob[row[here]]).sum(axis=0)
+            if not known[at - 1]:
+                alpha[at] += alpha[at - 1] * self.unknown
+            if at % 8 == 0:
+                top = alpha[at].copy()
+                alpha[max(0, at - self.longest) : at + 1] /= top
+                scale += np.log(top)
+        return np.log(alpha[-1]) + scale
+
+
 def fit(docs: DataFrame, train: Column, model_path: str, per_language: int = 3000, smoothing: float = 0.5) -> PieceModel:
     """Estimate piece probabilities from labelled rows of ``docs`` (text, lang).
 
@@ -178,15 +201,17 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         cache: dict[str, int] = {}
+        held = 0
         scores = np.zeros((0, len(model.languages)))
         for batch in batches:
             for part in text_slices(batch):
                 texts = part.column("text").to_pylist()
-                words = [words_of(t or "") if model.languages else [] for t in texts]
-                if len(cache) > CACHED_WORDS:
-                    cache, scores = {}, scores[:0]
+                words = [(t or "").lower().split() if model.languages else [] for t in texts]
+                if held > CACHED_CHARS:
+                    cache, scores, held = {}, scores[:0], 0
                 new = list({w for ws in words for w in ws if w not in cache})
                 cache.update(zip(new, range(len(cache), len(cache) + len(new))))
+                held += sum(map(len, new))
                 if new:
                     scores = np.vstack([scores, model.word_scores(new)])
                 names, best = [], []

@@ -35,7 +35,7 @@ WORD = re.compile(r"\S+")
 EXAMPLE_SPAN = re.compile(r"\[(\w+)\|([^]]*)\]")
 FEATURES = 1 << 13
 CONTEXT = 2
-LONGEST_RUN = 64
+BATCH_WORDS = 100_000
 EDGES = " .,;:!?()[]{}<>\"'"
 
 Span = tuple[int, int, int]
@@ -81,9 +81,9 @@ def rule_spans(text: str) -> list[Span]:
 
 def word_features(word: str) -> list[str]:
     """What the tagger sees of one word: its shape, never the word itself."""
-    long = re.sub(r"[0-9]", "9", re.sub(r"[^\W\d_]", "a", word[:40]))
+    long = re.sub(r"[0-9]", "9", re.sub(r"[^\W\d_]", "a", word))
     short = re.sub(r"(.)\1+", r"\1", long)
-    digits = sum(c.isdigit() for c in word[:40])
+    digits = sum(c.isdigit() for c in word)
     return [f"l{long}", f"s{short}", f"d{digits}", f"e{long[-1:]}", f"b{long[:1]}", f"@{'@' in word}", f"p{word.count('.')}"]
 
 
@@ -111,9 +111,12 @@ class Tagger:
         for i, run in enumerate(runs):
             by_length.setdefault(len(run), []).append(i)
         for length, all_rows in by_length.items():
-            for start in range(0, len(all_rows), 2000):
-                rows = all_rows[start : start + 2000]
-                scores = self.weights[np.stack(feature_rows([runs[i] for i in rows]))].sum(axis=2)
+            at_once = max(1, BATCH_WORDS // length)
+            for start in range(0, len(all_rows), at_once):
+                rows = all_rows[start : start + at_once]
+                features = np.stack(feature_rows([runs[i] for i in rows]))
+                step = max(1, BATCH_WORDS // len(rows))
+                scores = np.concatenate([self.weights[features[:, t : t + step]].sum(axis=2) for t in range(0, length, step)], axis=1)
                 best, back = scores[:, 0], []
                 for t in range(1, length):
                     total = best[:, :, None] + self.moves
@@ -203,7 +206,7 @@ def word_runs(text: str) -> list[list[tuple[int, int]]]:
                 near.extend(range(max(last + 1, i - CONTEXT), min(len(words), i + CONTEXT + 1)))
                 last = near[-1]
         for i, k in enumerate(near):
-            if not i or near[i - 1] != k - 1 or len(runs[-1]) >= LONGEST_RUN:
+            if not i or near[i - 1] != k - 1:
                 runs.append([])
             runs[-1].append(words[k])
     return runs
