@@ -118,16 +118,10 @@ def user_home_geo(log: DataFrame, levels: tuple[int, ...] = (1, 2, 3)) -> DataFr
 def user_geo_stability(log: DataFrame, reference: str = DEFAULT_CUTOFF, levels: int = 7) -> DataFrame:
     """Per located user and level: share of the top prefix among distinct (prefix, hour) observations."""
     t = (F.lit(cutoff_hour(reference)).cast("long") - hour_index("time")).alias("t")
-    base = _located(log).select("user_id", prefix("user_geohash", levels).alias("g"), t).distinct()
-    obs = (
-        base.select(
-            "user_id",
-            "t",
-            F.explode(F.array(*[F.struct(F.lit(k).alias("level"), prefix("g", k).alias("geo")) for k in range(1, levels + 1)])).alias("x"),
-        )
-        .select("user_id", "t", "x.level", "x.geo")
-        .distinct()
-    )
+    # A user's codes of one hour are together, so their shorter prefixes need no shuffle of their own.
+    hours = _located(log).groupBy("user_id", t).agg(F.collect_set(prefix("user_geohash", levels)).alias("codes"))
+    prefixes = [F.transform("codes", lambda g: F.struct(F.lit(k).alias("level"), prefix(g, k).alias("geo"))) for k in range(1, levels + 1)]
+    obs = hours.select("user_id", F.explode(F.array_distinct(F.concat(*prefixes))).alias("x")).select("user_id", "x.level", "x.geo")
     per_geo = obs.groupBy("user_id", "level", "geo").agg(F.count(F.lit(1)).alias("n"))
     per_level = per_geo.groupBy("user_id", "level").agg((F.max("n") / F.sum("n")).alias("share"))
     return per_level.groupBy("user_id").agg(

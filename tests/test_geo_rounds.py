@@ -60,3 +60,13 @@ def test_union_keeps_observed_and_inferred_rows(spark, tmp_path):
     assert len(rows) == observed.count() + len(EXPECTED)
     assert {r["source"] for r in rows if r["user_id"] in EXPECTED} == {"inferred"}
     assert all(r["geo_1"] is None and r["geo_3"] is None for r in rows if r["source"] == "inferred")
+
+
+def test_stability_counts_prefixes_per_hour_in_one_shuffle(spark):
+    """A prefix counts once per hour, and codes of an hour are not shuffled again for each length."""
+    rows = [(1, "2014-12-01 10", "9abc"), (1, "2014-12-01 10", "9abd"), (1, "2014-12-01 11", "9abc"), (1, "2014-12-01 11", "9abc"), (1, "2014-12-01 12", "8x"), (2, "2014-12-01 10", None)]
+    log = spark.createDataFrame(rows, "user_id long, time string, user_geohash string")
+    found = geo.user_geo_stability(log, levels=4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 4
+    assert [tuple(r) for r in found.collect()] == [(1, 2 / 3, 2 / 3, 2 / 3, 2 / 4)]
