@@ -37,14 +37,17 @@ def test_each_row_is_completed_without_a_shuffle_by_seq(spark):
         5: (None, None, None, 9),
     }
     assert not re.search(r"hashpartitioning\(seq#", _plan(completed))
+    # The rows to fill, which alone carry the category, are shuffled once for both joins.
+    assert len(re.findall(r"ReusedExchange \[[^\]]*item_category", _plan(completed))) >= 1
 
 
 def test_regional_features_read_the_completed_log_once(spark):
     """They start from one row per user, region and day, not from the log's joins."""
     completed = _completed(spark)
-    profile = geo.region_activity_profile(completed, min_users=2)
-    relative = geo.region_relative_activity(completed, min_users=2)
+    features = geo.region_features(completed, min_users=2)
+    profile, relative = geo.region_activity_profile(*features), geo.region_relative_activity(*features)
     assert "user_geohash" not in _plan(profile) + _plan(relative)
+    assert "day_bucket" not in _plan(profile) + _plan(relative)
     found = {r["region"]: (r["n_users"], r["active_days_1d"], r["buy_days_1d"], r["active_days_2d"]) for r in profile.collect()}
     assert found == {"9a": (2, 1.0, 1.0, 0.75), "all": (3, 1.0, 2 / 3, 2 / 3)}
     assert {(r["region"], r["user_id"]) for r in relative.collect()} == {("9a", 1), ("9a", 2), ("all", 3)}
