@@ -119,3 +119,22 @@ def test_feature_matrix_vector_unpacks_to_the_columns(spark, sf0001):
     expected = matrix.select(*PAIR, F.col("label").cast("double").alias("label"), *cols)
     assert unpacked.count() == expected.count()
     assert unpacked.exceptAll(expected).count() == 0
+
+
+def _join_widths(plan) -> list[int]:
+    children = plan.children()
+    below = [w for i in range(children.size()) for w in _join_widths(children.apply(i))]
+    return below + ([plan.output().size()] if plan.nodeName() == "Join" else [])
+
+
+def test_matrix_joins_carry_each_table_as_one_column(spark):
+    pairs = spark.createDataFrame([(1, 10, 1), (1, 20, 0), (2, 10, 0), (3, 30, 0)], "user_id long, item_id long, label int")
+    users = spark.range(1, 4).select(F.col("id").alias("user_id"), *[(F.col("id") * i).alias(f"u{i}") for i in range(1, 31)])
+    items = spark.createDataFrame([(10, 1, None), (20, 3, 5)], "item_id long, a long, gap long")
+    frames = {"users": users, "items": items}
+    assembler = training.FeatureAssembler([("users", ["user_id"]), ("items", ["item_id"])]).fit(frames)
+    matrix = assembler.transform(pairs, frames)
+    assert matrix.columns == ["item_id", "user_id", "label", *[f"users__u{i}" for i in range(1, 31)], "items__a"]
+    got = sorted((r.user_id, r.item_id, r.label, r.users__u7, r.items__a) for r in matrix.collect())
+    assert got == [(1, 10, 1, 0.5, 0.5), (1, 20, 0, 0.5, 1.5), (2, 10, 0, 1.0, 0.5)]
+    assert max(_join_widths(matrix._jdf.queryExecution().optimizedPlan())) <= 6
