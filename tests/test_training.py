@@ -138,3 +138,27 @@ def test_matrix_joins_carry_each_table_as_one_column(spark):
     got = sorted((r.user_id, r.item_id, r.label, r.users__u7, r.items__a) for r in matrix.collect())
     assert got == [(1, 10, 1, 0.5, 0.5), (1, 20, 0, 0.5, 1.5), (2, 10, 0, 1.0, 0.5)]
     assert max(_join_widths(matrix._jdf.queryExecution().optimizedPlan())) <= 6
+
+
+def test_training_sets_come_from_the_matrix_without_another_join(spark, sf0001, tmp_path):
+    ratios = (2, 4, 8)
+    sizes = D.ratio_training_sets(spark, sf0001, ratios=ratios, out_dir=str(tmp_path))
+    assert {r.ratio for r in sizes.collect()} == {0, *ratios}
+    labelled = D.label_pairs(spark, sf0001)
+    matrix = spark.read.parquet(str(tmp_path / "train_matrix"))
+    assert matrix.select(*PAIR, "label").exceptAll(labelled).isEmpty() and matrix.count() == labelled.count()
+    sets = spark.read.parquet(str(tmp_path / "sets"))
+    for ratio in ratios:
+        drawn = {tuple(r) for r in training.negative_sample(labelled, ratio, 7).select(*PAIR).collect()}
+        marked = matrix.filter(F.col("drawn_at").between(1, ratio)).select(*PAIR)
+        written = sets.filter(F.col("ratio") == ratio).select(*PAIR)
+        assert sorted(map(tuple, marked.collect())) == sorted(map(tuple, written.collect())) == sorted(drawn)
+
+
+def test_hourly_counts_of_pairs_without_recent_events(spark):
+    from cartcast.operators.pair_features import pair_hourly_cumulative
+
+    aged = spark.createDataFrame([(1, 10, 1, 3), (1, 10, 1, 5), (1, 10, 4, 23), (1, 20, 1, 24), (2, 10, 4, 300)], "user_id long, item_id long, behavior_type int, age_h long")
+    got = {(r.user_id, r.item_id): r for r in pair_hourly_cumulative(aged).collect()}
+    assert (got[1, 10].n_click_lt3h, got[1, 10].n_click_lt4h, got[1, 10].n_click_lt24h, got[1, 10].n_buy_lt24h) == (0, 1, 2, 1)
+    assert all(sum(got[pair][2:]) == 0 for pair in ((1, 20), (2, 10)))
