@@ -50,10 +50,16 @@ class ModelInputs:
         self.ratio = ratio
         score_counts = self.score_snap.pair_counts()
         self.score_counts = score_counts
+        self.recency = user_features.user_recency(self.score_snap.aged)
         self.scoring = models.with_features(
             self.scaler.transform(score_counts.select(*PAIR, *self.features)), self.features
         ).select(*PAIR, "features")
 
+    def store_scoring(self) -> None:
+        """Store what each prediction needs of the scoring snapshot, for jobs that predict many times."""
+        self.score_counts = self.score_counts.checkpoint()
+        self.recency = self.recency.checkpoint()
+
     def train(self, ratio: float | None = None) -> DataFrame:
         sample = training.negative_sample(self.labelled, self.ratio if ratio is None else ratio, self.seed)
         return models.with_features(sample, self.features).select(*PAIR, "features", "label").checkpoint()
@@ -95,8 +101,7 @@ def predict_top_k(inputs: ModelInputs, scored: DataFrame, k: int = 1400, candida
     counts = inputs.score_counts
     candidates = counts.filter(F.col("last_click") < candidate_hours).select(*PAIR)
     best = evaluate.top_k(scored.join(candidates, PAIR, "left_semi"), k)
-    recency = user_features.user_recency(inputs.score_snap.aged)
-    return evaluate.repurchase_filter(best, counts, recency).select(*PAIR, "score")
+    return evaluate.repurchase_filter(best, counts, inputs.recency).select(*PAIR, "score")
 
 
 MODEL_GRID: list[tuple[str, str, Callable[[DataFrame], models.Scorer]]] = [
@@ -255,6 +260,7 @@ def forward_select(
     F-measure at least as good as the best so far. One row per step.
     """
     inputs = ModelInputs(spark, folder)
+    inputs.store_scoring()
     truth = inputs.score_snap.truth().checkpoint()
     names = inputs.features
     labelled = inputs.labelled

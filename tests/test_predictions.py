@@ -43,3 +43,14 @@ def test_class_predictions_follow_their_scores(spark, sf001, tmp_path):
     fixed = {(r.user_id, r.item_id) for r in features.minimum_slice_predictions(spark, sf001, k=50_000).collect()}
     assert {(r.user_id, r.item_id) for r in rows if not r.repurchase} == fixed
     assert {r.model for r in spark.read.parquet(str(tmp_path / "metrics")).collect()} == set(fits)
+
+
+def test_repeated_predictions_do_not_read_the_log_again(spark, sf0001):
+    inputs = jobs.ModelInputs(spark, sf0001)
+    scored = inputs.score_counts.select(*PAIR, F.lit(0.5).alias("score"))
+    expected = {tuple(r) for r in jobs.predict_top_k(inputs, scored, 20).collect()}
+    inputs.store_scoring()
+    scored = inputs.score_counts.select(*PAIR, F.lit(0.5).alias("score"))
+    again = jobs.predict_top_k(inputs, scored, 20)
+    assert not again.inputFiles()
+    assert {tuple(r) for r in again.collect()} == expected
